@@ -48,7 +48,7 @@ def missing_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
     A NULL key never matches, so such rows are always returned.
     """
-    return incoming.join(target.select(*keys), list(keys), "left_anti")
+    return incoming.join(target.select(*keys), list(keys), "left_anti").select(*incoming.columns)
 
 
 def load_new_keys(target: DataFrame, incoming: DataFrame, key: str,

@@ -218,18 +218,16 @@ def delete_students(tables: dict[str, DataFrame], deleted_ids: DataFrame) -> dic
     Child rows with a NULL or unknown student id survive.
     """
     ids = deleted_ids.select("student_id").distinct()
-    out = {"students": tables["students"].join(ids, "student_id", "left_anti")}
-    for child in ("grades", "attendance", "notes"):
-        out[child] = tables[child].join(ids, "student_id", "left_anti")
-    return out
+    return {name: tables[name].join(ids, "student_id", "left_anti").select(*tables[name].columns)
+            for name in ("students", "grades", "attendance", "notes")}
 
 
 def delete_subjects(tables: dict[str, DataFrame], subject_ids: Iterable[int]) -> dict[str, DataFrame]:
     """Remove subjects by id and, cascading, every grade in them."""
     gone = tables["subjects"].where(F.col("subject_id").isin(list(subject_ids))).select(
         "subject_id").distinct()
-    return {"subjects": tables["subjects"].join(gone, "subject_id", "left_anti"),
-            "grades": tables["grades"].join(gone, "subject_id", "left_anti")}
+    return {name: tables[name].join(gone, "subject_id", "left_anti").select(*tables[name].columns)
+            for name in ("subjects", "grades")}
 
 
 def enroll_students(tables: dict[str, DataFrame], requests: DataFrame,
