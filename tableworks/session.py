@@ -17,7 +17,8 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "tableworks",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Session with the settings these jobs assume: ANSI on, AQE on, UTC, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -30,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "tableworks",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_CONF, checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -41,16 +44,15 @@ def work_root(spark: SparkSession) -> str:
     also registered as the checkpoint dir; any other session must set it.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get(_CHECKPOINT_CONF, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {_CHECKPOINT_CONF} to a shared folder before running tableworks jobs")
         root = tempfile.mkdtemp(prefix="tableworks-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -20,11 +20,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark():
     from tableworks.session import build_session
 
-    session = build_session("local[4]", "tableworks-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tableworks-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="tableworks-tests-")
+    session = build_session("local[4]", "tableworks-tests", shuffle_partitions=8, checkpoint_dir=folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
