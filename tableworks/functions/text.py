@@ -2,8 +2,8 @@
 
 Tokenising, case folding, stop-word removal, de-duplication and sorting are
 native Spark expressions. Only the stemming of Cyrillic tokens runs in
-Python, as an Arrow-batched Pandas UDF whose per-worker cache means each
-distinct word is stemmed once per Python worker, not once per occurrence.
+Python, as an Arrow-batched Pandas UDF: each note sends its distinct words
+once, and a per-worker cache stems each distinct word once per Python worker.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def search_vector(text: Column | str, config: str = "russian") -> Column:
     words = tokens(t)
     if config == "russian":
         words = F.array_except(words, F.array(*[F.lit(w) for w in STOP_WORDS]))
-        cyr = F.filter(words, lambda w: w.rlike(CYRILLIC))
+        cyr = F.array_distinct(F.filter(words, lambda w: w.rlike(CYRILLIC)))
         other = F.filter(words, lambda w: ~w.rlike(CYRILLIC))
         words = F.concat(stem_words(cyr), other)
     return F.array_sort(F.array_distinct(words))

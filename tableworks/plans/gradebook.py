@@ -97,13 +97,9 @@ def _rule(df: DataFrame, rule: str) -> DataFrame:
     return df.select("table_name", "row_id", "column_name", F.lit(rule).alias("rule"))
 
 
-def quarantine_and_clean(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Violations of every declared rule, and the clean rows of each table.
-
-    Foreign keys are checked against the clean parents, so children of a
-    quarantined student or subject are quarantined too.
-    """
-    own = _union([
+def own_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of every rule that needs only the row's own table."""
+    return _union([
         _rule(not_null_violations(tables), "not_null"),
         _rule(unique_violations(tables), "unique"),
         _rule(max_length_violations(tables), "max_length"),
@@ -115,13 +111,29 @@ def quarantine_and_clean(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[
             F.lit("status").alias("column_name")), "allowed_values"),
     ])
 
-    def clean(name: str, bad: DataFrame) -> DataFrame:
-        ids = bad.where(F.col("table_name") == name).select(F.col("row_id").alias(KEYS[name]))
-        return tables[name].where(F.col(KEYS[name]).isNotNull()).join(ids, KEYS[name], "left_anti")
 
-    parents = {p: clean(p, own) for p in ("students", "subjects")}
-    quarantine = own.unionByName(_rule(foreign_key_violations(tables, parents), "foreign_key"))
-    return quarantine, {n: clean(n, quarantine) for n in TABLES}
+def clean_rows(tables: dict[str, DataFrame], name: str, violations: DataFrame) -> DataFrame:
+    """Rows of ``name`` with a key and no violation."""
+    ids = violations.where(F.col("table_name") == name).select(F.col("row_id").alias(KEYS[name]))
+    return (tables[name].where(F.col(KEYS[name]).isNotNull())
+            .join(ids, KEYS[name], "left_anti").select(*tables[name].columns))
+
+
+def parent_key_violations(tables: dict[str, DataFrame], own: DataFrame) -> DataFrame:
+    """Foreign-key violations against the parents left clean by ``own`` violations."""
+    parents = {p: clean_rows(tables, p, own) for p in ("students", "subjects")}
+    return _rule(foreign_key_violations(tables, parents), "foreign_key")
+
+
+def quarantine_and_clean(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Violations of every declared rule, and the clean rows of each table (one lazy plan).
+
+    Foreign keys are checked against the clean parents, so children of a
+    quarantined student or subject are quarantined too.
+    """
+    own = own_rule_violations(tables)
+    quarantine = own.unionByName(parent_key_violations(tables, own))
+    return quarantine, {n: clean_rows(tables, n, quarantine) for n in TABLES}
 
 
 # ---------------------------------------------------------------------------
@@ -356,17 +368,25 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gradebook_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every rule, write the clean tables (notes with search vectors) and the quarantine."""
+    """Check every rule, write the clean tables (notes with search vectors) and the quarantine.
+
+    The violations are written once and read back, so the five clean tables
+    reuse them instead of re-running every check.
+    """
     from tableworks.plans.search import with_search_vectors
 
     tables = load_tables(spark, folder)
-    quarantine, clean = quarantine_and_clean(tables)
     out = run_folder(spark, "gradebook")
-    clean["notes"] = with_search_vectors(clean["notes"])
-    for name, df in clean.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    own_rule_violations(tables).write.parquet(f"{out}/quarantine/stage=own")
+    own = spark.read.parquet(f"{out}/quarantine/stage=own")
+    parent_key_violations(tables, own).write.parquet(f"{out}/quarantine/stage=foreign_key")
+    quarantine = spark.read.parquet(f"{out}/quarantine").drop("stage")
+    for name in TABLES:
+        clean = clean_rows(tables, name, quarantine)
+        if name == "notes":
+            clean = with_search_vectors(clean)
+        clean.write.parquet(f"{out}/{name}")
+    return quarantine
 
 
 def student_avg_grades_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,7 +167,8 @@ def load_warehouse(products: DataFrame, customers: DataFrame, sales: DataFrame,
     cust = write_table(customer_dimension(customers, existing.get("customers_dim")),
                        f"{out}/customers_dim")
     old_facts = existing.get("sales_fact")
-    labeled = label_sales(sales, old_facts)
+    label_sales(sales, old_facts).write.mode("errorifexists").parquet(f"{out}/_labeled")
+    labeled = sales.sparkSession.read.parquet(f"{out}/_labeled")
     new_facts = facts_from_labeled(labeled)
     if old_facts is not None:
         new_facts = old_facts.unionByName(new_facts)
@@ -207,8 +208,8 @@ def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    labeled = label_sales(read_table(spark, folder, "sale_csv"))
     out = run_folder(spark, "sales_fact")
+    labeled = write_table(label_sales(read_table(spark, folder, "sale_csv")), f"{out}/_labeled")
     write_table(rejects_from_labeled(labeled), f"{out}/sale_rejects")
     return write_table(facts_from_labeled(labeled), f"{out}/sales_fact")
 
