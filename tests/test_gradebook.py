@@ -151,3 +151,24 @@ def test_bucketed_totals_need_no_shuffle(spark, medium):
                                         "grades_bucket_test_" + out[-8:], f"{out}/g", 8)
     plan = gb.student_grade_totals(stored)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_load_quarantines_children_of_quarantined_parents(spark, data_root):
+    from pyspark.sql import functions as F
+    folder = f"{data_root}/odd"
+    tables = gb.load_tables(spark, folder)
+    quarantine, clean = gb.quarantine_and_clean(tables)
+    q = quarantine.cache()
+    # every own-table rule is reported as by the single checks
+    nn = gb.not_null_violations(tables).select("table_name", "row_id", "column_name")
+    assert nn.exceptAll(q.where("rule = 'not_null'").drop("rule")).count() == 0
+    # clean rows have no violation, and clean children only reference clean parents
+    for name, df in clean.items():
+        bad = q.where(F.col("table_name") == name).select(F.col("row_id").alias(gb.KEYS[name]))
+        assert df.join(bad, gb.KEYS[name], "left_semi").count() == 0
+    for child, col, parent, key in gb.FOREIGN_KEYS:
+        refs = clean[child].where(F.col(col).isNotNull()).select(col)
+        assert refs.join(clean[parent].select(F.col(key).alias(col)), col, "left_anti").count() == 0
+    total = sum(df.count() for df in clean.values())
+    assert total + q.select("table_name", "row_id").distinct().count() >= \
+        sum(df.count() for df in tables.values()) - q.where("row_id IS NULL").count()
