@@ -1,7 +1,7 @@
 """The whole gradebook script as one job, in the script's order.
 
 1. create and seed: check the raw tables, keep the clean rows with fixed types;
-2. index: lay out students by group and grades by student, backfill note
+2. index: lay out students by group, backfill note
    search vectors and write the postings;
 3. define the per-student averages view;
 4. enrol a batch of new students with their grades, all or nothing each;
