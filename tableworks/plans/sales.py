@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import leading_ymd_date
-from tableworks.operators.keys import first_per_key, load_new_keys, mark_first_per_key
+from tableworks.operators.keys import first_per_key, load_new_keys
 from tableworks.session import run_folder
 from tableworks.sources.tables import read_table
 
@@ -68,7 +68,9 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
 
     Reasons, first that applies: ``missing_field`` (product, quantity or amount
     NULL), ``bad_date``, ``duplicate`` (an earlier line with the same sale id
-    passed both tests, or the id is already in ``loaded_ids``).
+    passed both tests, or the id is already in ``loaded_ids``). The first
+    passing line per sale id is pre-aggregated (combined map-side) and joined
+    back, so a hot sale id never sends all its rows to one task unsplit.
     """
     parsed = sales.withColumn("clean_date", leading_ymd_date("sale_date")).withColumn(
         "_tw_reason",
@@ -76,17 +78,16 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
                F.lit("missing_field"))
         .when(F.col("clean_date").isNull(), F.lit("bad_date")),
     )
-    passing = parsed.where(F.col("_tw_reason").isNull())
-    failing = parsed.where(F.col("_tw_reason").isNotNull())
-    passing = mark_first_per_key(passing, ["sale_id"], "line_no", flag="_tw_first")
-    dup = ~F.col("_tw_first")
+    firsts = (parsed.where(F.col("_tw_reason").isNull() & F.col("sale_id").isNotNull())
+              .groupBy("sale_id").agg(F.min("line_no").alias("_tw_first")))
+    labeled = parsed.join(firsts, "sale_id", "left")
+    dup = F.col("line_no") != F.col("_tw_first")
     if loaded_ids is not None:
-        passing = passing.join(loaded_ids.select("sale_id").withColumn("_tw_seen", F.lit(True)),
+        labeled = labeled.join(loaded_ids.select("sale_id").distinct().withColumn("_tw_seen", F.lit(True)),
                                "sale_id", "left")
         dup = dup | F.col("_tw_seen").isNotNull()
-    passing = passing.withColumn("_tw_reason", F.when(dup, F.lit("duplicate")))
-    cols = sales.columns + ["clean_date", F.col("_tw_reason").alias("reject_reason")]
-    return passing.select(*cols).unionByName(failing.select(*cols))
+    reason = F.coalesce(F.col("_tw_reason"), F.when(dup, F.lit("duplicate")))
+    return labeled.select(*sales.columns, "clean_date", reason.alias("reject_reason"))
 
 
 def facts_from_labeled(labeled: DataFrame) -> DataFrame:
