@@ -97,19 +97,29 @@ def _rule(df: DataFrame, rule: str) -> DataFrame:
     return df.select("table_name", "row_id", "column_name", F.lit(rule).alias("rule"))
 
 
+def row_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, length, range and allowed-value violations, one scan per table."""
+    low, high = GRADE_RANGE
+    parts = []
+    for t in TABLES:
+        tests = [(c, "not_null", F.col(c).isNull()) for c in NOT_NULL[t]]
+        tests += [(c, "max_length", F.col(c).isNotNull() & (quality.char_length(c) > n))
+                  for c, n in MAX_LENGTH.get(t, {}).items()]
+        if t == "grades":
+            tests.append(("grade", "range", F.col("grade").isNotNull() & ~F.col("grade").between(low, high)))
+        if t == "attendance":
+            tests.append(("status", "allowed_values", F.col("status").isNotNull()
+                          & ~F.col("status").isin(list(ATTENDANCE_STATUSES))))
+        hits = F.filter(F.array(*[F.when(test, F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule")))
+                                  for c, r, test in tests]), lambda x: x.isNotNull())
+        parts.append(tables[t].select(F.lit(t).alias("table_name"),
+                                      F.col(KEYS[t]).cast("bigint").alias("row_id"), F.inline(hits)))
+    return _union(parts)
+
+
 def own_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of every rule that needs only the row's own table."""
-    return _union([
-        _rule(not_null_violations(tables), "not_null"),
-        _rule(unique_violations(tables), "unique"),
-        _rule(max_length_violations(tables), "max_length"),
-        _rule(grade_range_violations(tables["grades"]).select(
-            F.lit("grades").alias("table_name"), F.col("grade_id").alias("row_id"),
-            F.lit("grade").alias("column_name")), "range"),
-        _rule(attendance_status_violations(tables["attendance"]).select(
-            F.lit("attendance").alias("table_name"), F.col("attendance_id").alias("row_id"),
-            F.lit("status").alias("column_name")), "allowed_values"),
-    ])
+    return row_rule_violations(tables).unionByName(_rule(unique_violations(tables), "unique"))
 
 
 def clean_rows(tables: dict[str, DataFrame], name: str, violations: DataFrame) -> DataFrame:

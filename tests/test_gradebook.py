@@ -160,8 +160,21 @@ def test_load_quarantines_children_of_quarantined_parents(spark, data_root):
     quarantine, clean = gb.quarantine_and_clean(tables)
     q = quarantine.cache()
     # every own-table rule is reported as by the single checks
-    nn = gb.not_null_violations(tables).select("table_name", "row_id", "column_name")
-    assert nn.exceptAll(q.where("rule = 'not_null'").drop("rule")).count() == 0
+    cols = ["table_name", "row_id", "column_name"]
+    singles = {
+        "not_null": gb.not_null_violations(tables).select(*cols),
+        "unique": gb.unique_violations(tables).select(*cols),
+        "max_length": gb.max_length_violations(tables).select(*cols),
+        "range": gb.grade_range_violations(tables["grades"]).select(
+            F.lit("grades").alias("table_name"), F.col("grade_id").alias("row_id"),
+            F.lit("grade").alias("column_name")),
+        "allowed_values": gb.attendance_status_violations(tables["attendance"]).select(
+            F.lit("attendance").alias("table_name"), F.col("attendance_id").alias("row_id"),
+            F.lit("status").alias("column_name")),
+    }
+    for rule, single in singles.items():
+        got = sorted(map(tuple, q.where(F.col("rule") == rule).select(*cols).collect()), key=repr)
+        assert got == sorted(map(tuple, single.collect()), key=repr), rule
     # clean rows have no violation, and clean children only reference clean parents
     for name, df in clean.items():
         bad = q.where(F.col("table_name") == name).select(F.col("row_id").alias(gb.KEYS[name]))
