@@ -316,3 +316,17 @@ SELECT row_number() OVER (ORDER BY price, pos) - 1 AS pos, pos AS old_pos, kind,
 SORT_DEVICES_BY_BRAND_PRICE_SQL = f"""WITH {_CATALOG_CTE}
 SELECT row_number() OVER (ORDER BY brand COLLATE "C", price DESC, pos) - 1 AS pos, pos AS old_pos, kind,
        brand, model, price, apps, os, memory, screen_size, battery FROM catalog"""
+DEVICE_CATALOG_SAVE_SQL = rf"""WITH {_CATALOG_CTE},
+texts AS (
+  SELECT pos, kind, brand, model, os, apps,
+         regexp_replace(CAST(price AS VARCHAR), '\.0$', '') AS price_t,
+         CASE WHEN kind = 'Smartphone' THEN os || '-' || CAST(memory AS VARCHAR)
+              ELSE regexp_replace(CAST(screen_size AS VARCHAR), '\.0$', '') || '-' || CAST(battery AS VARCHAR)
+         END AS params_t,
+         array_to_string(apps, '|') || CASE WHEN len(apps) > 0 AND apps[len(apps)] = '' THEN '|' ELSE '' END
+           AS apps_t
+  FROM catalog)
+SELECT pos, concat_ws(';', kind, brand, model, price_t, params_t, apps_t) AS line
+FROM texts
+WHERE NOT regexp_matches(kind || brand || model || coalesce(os, ''), '[;|\r\n]')
+  AND NOT coalesce(list_bool_or(list_transform(apps, lambda a: regexp_matches(a, '[;|\r\n]'))), false)"""

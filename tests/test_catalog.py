@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (cat.device_catalog_load, cat.DEVICE_CATALOG_LOAD_SQL),
+    (cat.device_catalog_save, cat.DEVICE_CATALOG_SAVE_SQL),
     (cat.append_catalog_job, cat.APPEND_CATALOG_SQL),
     (cat.devices_above_price_job, cat.DEVICES_ABOVE_PRICE_SQL),
     (cat.devices_of_kind_job, cat.DEVICES_OF_KIND_SQL),
