@@ -105,8 +105,13 @@ def missing_attendance_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_attendance_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Append rows for corrected keys that have none; returns the appended rows."""
     attendance, fixes = _inputs(spark, folder)
-    return inserted_rows(attendance, fixes)
+    out = run_folder(spark, "attendance_insert")
+    inserted_rows(attendance, fixes).write.parquet(f"{out}/inserted")
+    inserted = spark.read.parquet(f"{out}/inserted")
+    attendance.unionByName(inserted).write.parquet(f"{out}/attendance")
+    return inserted
 
 
 def update_attendance_status(spark: SparkSession, folder: str, student_id: int = DEFAULT_STUDENT,

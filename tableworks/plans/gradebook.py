@@ -136,13 +136,14 @@ def parent_key_violations(tables: dict[str, DataFrame], own: DataFrame) -> DataF
 
 
 def quarantine_and_clean(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Violations of every declared rule, and the clean rows of each table (one lazy plan).
+    """Violations of every declared rule, one row per (table, row, column, rule), and the
+    clean rows of each table (one lazy plan).
 
     Foreign keys are checked against the clean parents, so children of a
     quarantined student or subject are quarantined too.
     """
     own = own_rule_violations(tables)
-    quarantine = own.unionByName(parent_key_violations(tables, own))
+    quarantine = own.unionByName(parent_key_violations(tables, own)).distinct()
     return quarantine, {n: clean_rows(tables, n, quarantine) for n in TABLES}
 
 
@@ -390,7 +391,7 @@ def gradebook_load(spark: SparkSession, folder: str) -> DataFrame:
     own_rule_violations(tables).write.parquet(f"{out}/quarantine/stage=own")
     own = spark.read.parquet(f"{out}/quarantine/stage=own")
     parent_key_violations(tables, own).write.parquet(f"{out}/quarantine/stage=foreign_key")
-    quarantine = spark.read.parquet(f"{out}/quarantine").drop("stage")
+    quarantine = spark.read.parquet(f"{out}/quarantine").drop("stage").distinct()
     for name in TABLES:
         clean = clean_rows(tables, name, quarantine)
         if name == "notes":
