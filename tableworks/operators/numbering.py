@@ -30,13 +30,14 @@ def dense_positions(df: DataFrame, order: Sequence[Column | str], name: str = "p
     """Add ``name``: the 0-based (or ``start``-based) position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbering to be deterministic.
+    numbering to be deterministic. Without ``partitions`` the range shuffle
+    uses ``spark.sql.shuffle.partitions`` and adaptive execution may merge
+    neighbouring ranges, which keeps their order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _as_columns(order)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     numbered = (
-        df.repartitionByRange(n, *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn("_tw_mid", F.monotonically_increasing_id())
     )

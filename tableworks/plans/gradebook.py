@@ -316,8 +316,7 @@ def write_students_by_group(students: DataFrame, path: str) -> None:
     holds few groups and a very large group is split across tasks.
     """
     keyed = students.withColumn("group_key", group_key(F.col("group_number")))
-    n = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (keyed.repartitionByRange(n, "group_key", "student_id")
+    (keyed.repartitionByRange("group_key", "student_id")
      .write.partitionBy("group_key").mode("errorifexists").parquet(path))
 
 

@@ -213,8 +213,6 @@ def replay(opened: DataFrame, operations: DataFrame, partitions: int | None = No
     balance and rate after it) or ``close`` (one per opened account: closing
     owner, kind, balance and rate).
     """
-    spark = opened.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     opens = opened.select(
         "account_number", F.lit(_OPEN_SEQ).cast("bigint").alias("seq"),
         F.lit(None).cast("string").alias("op"), F.lit(None).cast("double").alias("value"),
@@ -223,9 +221,10 @@ def replay(opened: DataFrame, operations: DataFrame, partitions: int | None = No
         "account_number", "seq", "op", "value",
         F.lit(None).cast("double").alias("balance"), F.lit(None).cast("double").alias("interest_rate"),
         F.lit(None).cast("string").alias("owner_name"), F.lit(None).cast("string").alias("kind"))
-    rows = (opens.unionByName(ops).repartition(n, "account_number")
-            .sortWithinPartitions("account_number", "seq"))
-    return rows.mapInPandas(_fold, _FOLD_SCHEMA)
+    both = opens.unionByName(ops)
+    grouped = (both.repartition(partitions, "account_number") if partitions
+               else both.repartition("account_number"))
+    return grouped.sortWithinPartitions("account_number", "seq").mapInPandas(_fold, _FOLD_SCHEMA)
 
 
 def journal(folded: DataFrame) -> DataFrame:

@@ -39,8 +39,7 @@ def postings(notes_with_vectors: DataFrame) -> DataFrame:
 
 
 def write_postings(post: DataFrame, path: str) -> DataFrame:
-    n = int(post.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (post.repartitionByRange(n, "lexeme", "note_id").sortWithinPartitions("lexeme", "note_id")
+    (post.repartitionByRange("lexeme", "note_id").sortWithinPartitions("lexeme", "note_id")
      .write.mode("errorifexists").parquet(path))
     return post.sparkSession.read.parquet(path)
 
