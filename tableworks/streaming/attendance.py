@@ -61,10 +61,12 @@ def fix_events(fixes: DataFrame) -> DataFrame:
         GroupStateTimeout.NoTimeout)
 
 
-def apply_fixes_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = 1) -> None:
+def apply_fixes_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = 1,
+                       state_partitions: int | None = None) -> None:
     """Run (or resume) the corrections stream from ``source`` until caught up."""
     fixes = file_stream(spark, source, SCHEMAS["attendance_fixes"], files_per_batch)
-    run_available(fix_events(fixes), f"{out}/events", f"{out}/_checkpoint", partition_by=["outcome"])
+    run_available(fix_events(fixes), f"{out}/events", f"{out}/_checkpoint", partition_by=["outcome"],
+                  state_partitions=state_partitions)
 
 
 def current_attendance(spark: SparkSession, start: DataFrame, out: str) -> DataFrame:

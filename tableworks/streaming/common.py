@@ -16,12 +16,18 @@ def file_stream(spark: SparkSession, source: str, schema: str, files_per_batch:
 
 
 def run_available(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-                  name: str | None = None, wait: bool = True) -> StreamingQuery:
+                  name: str | None = None, wait: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Append ``df`` to a Parquet table at ``path`` until the source has no new data.
 
     The file sink and the checkpoint make the output exactly-once: a query
     stopped at any point and restarted from ``checkpoint`` neither loses nor
     repeats rows. With ``wait=False`` the running query is returned at once.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    checkpoint (a restarted query keeps the number it started with); it
+    applies only while the query starts, which is when a stream copies the
+    session's settings.
     """
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint)
@@ -30,7 +36,14 @@ def run_available(df: DataFrame, path: str, checkpoint: str, partition_by: list[
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if wait:
         query.awaitTermination()
     return query

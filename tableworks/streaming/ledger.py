@@ -75,10 +75,11 @@ def journal_stream(operations: DataFrame, opened: DataFrame) -> DataFrame:
 
 
 def run_ledger_stream(spark: SparkSession, source: str, opened: DataFrame, out: str,
-                      files_per_batch: int | None = 1) -> None:
+                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> None:
     """Run (or resume) the ledger stream from ``source`` until caught up."""
     ops = file_stream(spark, source, SCHEMAS["operations"], files_per_batch)
-    run_available(journal_stream(ops, opened), f"{out}/journal", f"{out}/_checkpoint")
+    run_available(journal_stream(ops, opened), f"{out}/journal", f"{out}/_checkpoint",
+                  state_partitions=state_partitions)
 
 
 def stream_journal(spark: SparkSession, out: str) -> DataFrame:

@@ -66,13 +66,13 @@ def label_sales_stream(rows: DataFrame) -> DataFrame:
 
 
 def load_sales_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = 1,
-                      wait: bool = True) -> StreamingQuery:
+                      wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Run (or resume) the streaming fact load of ``source`` into ``out`` until caught up."""
     rows = file_stream(spark, source, SCHEMAS["sale_csv"], files_per_batch)
     labeled = label_sales_stream(rows).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("fact")).otherwise(F.lit("reject")))
     return run_available(labeled, f"{out}/labeled", f"{out}/_checkpoint", partition_by=["outcome"],
-                         wait=wait)
+                         wait=wait, state_partitions=state_partitions)
 
 
 def _labeled(spark: SparkSession, out: str) -> DataFrame:
