@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A date written year-month-day at the very start of the text: four-digit year,
 # one- or two-digit month and day, hyphens. Anything after it is ignored.
-LEADING_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+LEADING_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
 def leading_ymd_date(text: Column | str) -> Column:
@@ -17,10 +17,5 @@ def leading_ymd_date(text: Column | str) -> Column:
     dates such as Feb 30 or month 13 give NULL instead of failing the job.
     """
     t = F.col(text) if isinstance(text, str) else text
-    y = F.regexp_extract(t, LEADING_YMD, 1)
-    m = F.regexp_extract(t, LEADING_YMD, 2)
-    d = F.regexp_extract(t, LEADING_YMD, 3)
-    return F.when(
-        t.rlike(LEADING_YMD),
-        F.try_to_date(F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), "yyyy-MM-dd"),
-    )
+    head = F.regexp_extract(t, LEADING_YMD, 0)
+    return F.when(head != "", F.try_to_date(head, "yyyy-M-d"))
