@@ -71,8 +71,15 @@ def search_notes(notes_with_vectors: DataFrame, students: DataFrame, lexemes: Se
     elif post is not None:
         found = notes_with_vectors.join(matching_note_ids(post, lexemes), "note_id", "left_semi")
     else:
+        # Stems only lose suffixes, so a note can hold a lexeme only if its folded text contains
+        # it: this native pre-filter runs before the stemming UDF and drops most notes.
+        folded = F.translate(F.lower(F.col("note_text")), "ё", "е")
+        candidate = F.lit(True)
+        for lexeme in lexemes:
+            candidate = candidate & folded.contains(lexeme)
         wanted = F.array(*[F.lit(x) for x in lexemes])
-        found = notes_with_vectors.where(F.size(F.array_except(wanted, F.col("search_vector"))) == 0)
+        found = notes_with_vectors.where(candidate).where(
+            F.size(F.array_except(wanted, F.col("search_vector"))) == 0)
     return (found.join(students.select("student_id", "full_name"), "student_id")
             .select("note_id", "full_name", "note_text", "created_at")
             .orderBy(F.desc_nulls_first("created_at"), "note_id"))
