@@ -2,9 +2,7 @@
 
 Written so that a key holding a large share of all rows does not land in one
 task whole: "first row per key" is a ``row_number() == 1`` filter, which Spark
-turns into a partial per-partition limit before the shuffle, and "mark the
-later rows of a key" pre-aggregates the winning position per key (map-side
-combine) before joining back, a join AQE can split when one key is hot.
+turns into a partial per-partition limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,24 +23,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_tw_rn", F.row_number().over(w)).where("_tw_rn = 1").drop("_tw_rn")
 
 
-def mark_first_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
-                       flag: str = "is_first") -> DataFrame:
-    """Add boolean ``flag``: whether the row has the smallest ``order_col`` of its key.
-
-    Every row is kept. ``order_col`` should be unique per row; rows with a
-    NULL key are each their own key and always first.
-    """
-    winners = df.where(F.col(order_col).isNotNull())
-    for k in keys:
-        winners = winners.where(F.col(k).isNotNull())
-    winners = winners.groupBy(*keys).agg(F.min(order_col).alias("_tw_min_order"))
-    return (
-        df.join(winners, list(keys), "left")
-        .withColumn(flag, F.col("_tw_min_order").isNull() | (F.col(order_col) == F.col("_tw_min_order")))
-        .drop("_tw_min_order")
-    )
-
-
 def missing_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` whose key has no row in ``target`` (``NOT EXISTS``).
 

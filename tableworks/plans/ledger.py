@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from tableworks.session import run_folder
 from tableworks.sources.tables import read_table
 
-STATUSES = ("ok", "non_positive", "insufficient_funds", "negative_rate", "not_savings",
-            "unknown_account", "late")
 JOURNAL_SCHEMA = ("account_number STRING, seq BIGINT, op STRING, status STRING, balance DOUBLE, "
                   "interest_rate DOUBLE")
 STATEMENT_COLUMNS = ["account_number", "owner_name", "kind", "balance", "interest_rate"]
