@@ -123,6 +123,27 @@ def category_report(facts: DataFrame, products_dim: DataFrame) -> DataFrame:
     )
 
 
+def region_category_report(facts: DataFrame, products_dim: DataFrame,
+                           customers_dim: DataFrame) -> DataFrame:
+    """Total sales and count per customer region and product category.
+
+    Only sales whose product and customer are both in their dimensions count
+    (inner joins). Sales are summed per (product, customer) first, so the two
+    dimension joins see one row per pair and a hot product or customer is
+    combined map-side; money stays exact decimal.
+    """
+    per_pair = facts.groupBy("product_id", "customer_id").agg(
+        F.sum("amount").alias("_tw_total"), F.count(F.lit(1)).alias("_tw_cnt"))
+    joined = (per_pair.join(products_dim.select("product_id", "category"), "product_id")
+              .join(customers_dim.select("customer_id", "region"), "customer_id"))
+    return (
+        joined.groupBy("region", "category").agg(
+            F.sum("_tw_total").cast("decimal(28,6)").alias("total_sales"),
+            F.sum("_tw_cnt").cast("bigint").alias("cnt"))
+        .orderBy(F.asc_nulls_first("region"), F.desc("total_sales"), F.asc_nulls_first("category"))
+    )
+
+
 def sale_orphans(facts: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Loaded sales whose product or customer id is missing from its dimension."""
     def orphans(col: str, dim: DataFrame, dim_key: str) -> DataFrame:
@@ -198,6 +219,12 @@ def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return category_report(sales_facts(s), product_dimension(p))
 
 
+def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per customer region and product category over the loaded warehouse."""
+    p, c, s = (read_table(spark, folder, n) for n in ("product_csv", "customer_csv", "sale_csv"))
+    return region_category_report(sales_facts(s), product_dimension(p), customer_dimension(c))
+
+
 def product_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     dim = product_dimension(read_table(spark, folder, "product_csv"))
     return write_table(dim, f"{run_folder(spark, 'products_dim')}/products_dim")
@@ -298,3 +325,9 @@ EXTRACT_COUNTS_SQL = """
 SELECT 'products' AS file, count(*) AS rows FROM product_csv
 UNION ALL SELECT 'customers', count(*) FROM customer_csv
 UNION ALL SELECT 'sales', count(*) FROM sale_csv"""
+REGION_CATEGORY_REPORT_SQL = f"""WITH {_SQL_PARSED_SALES}, {_SQL_DIMS}
+SELECT c.region, p.category, CAST(sum(f.amount) AS DECIMAL(28,6)) AS total_sales, count(*) AS cnt
+FROM facts f JOIN products_dim p ON f.product_id = p.product_id
+JOIN customers_dim c ON f.customer_id = c.customer_id
+GROUP BY c.region, p.category
+ORDER BY c.region ASC NULLS FIRST, total_sales DESC, p.category ASC NULLS FIRST"""

@@ -20,6 +20,7 @@ CASES = [
     (sales.extract_counts_job, sales.EXTRACT_COUNTS_SQL),
     (sales.sale_orphans_job, sales.SALE_ORPHANS_SQL),
     (sales.sales_by_category, sales.CATEGORY_REPORT_SQL),
+    (sales.sales_by_region, sales.REGION_CATEGORY_REPORT_SQL),
 ]
 
 
@@ -33,8 +34,14 @@ def test_etl_run_orders_report(spark, medium):
     assert_same_rows(got, medium, sales.CATEGORY_REPORT_SQL, ordered=True)
 
 
+def test_region_report_order(spark, medium):
+    assert_same_rows(sales.sales_by_region(spark, medium), medium, sales.REGION_CATEGORY_REPORT_SQL,
+                     ordered=True)
+
+
 def test_odd_tables(spark, data_root):
     odd = f"{data_root}/odd"
+    assert_same_rows(sales.sales_by_region(spark, odd), odd, sales.REGION_CATEGORY_REPORT_SQL)
     assert_same_rows(sales.sales_by_category(spark, odd), odd, sales.CATEGORY_REPORT_SQL)
     assert_same_rows(sales.sale_rejects(spark, odd), odd, sales.SALE_REJECTS_SQL)
 
