@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.functions.numbers import rounded_mean
 from tableworks.operators.keys import first_per_key, missing_rows
 from tableworks.operators.numbering import next_ids
 from tableworks.plans.gradebook import ATTENDANCE_STATUSES
@@ -77,6 +78,23 @@ def distinct_students_per_day(attendance: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct("student_id", rsd).cast("bigint").alias("distinct_students"))
 
 
+def attendance_rate_by_group(attendance: DataFrame, students: DataFrame) -> DataFrame:
+    """Per study group and month: attendance rows, present rows and the present share.
+
+    Rows of unknown or NULL students drop out (inner join); a NULL group is its
+    own group. Attendance is counted per (student, month) before the join, so
+    the join sees one row per student-month; the share is exact, rounded to
+    four places with halves away from zero.
+    """
+    month = F.trunc("date_attended", "month").alias("month")
+    per_student = attendance.where(F.col("student_id").isNotNull()).groupBy("student_id", month).agg(
+        F.count(F.lit(1)).alias("_tw_rows"), F.count_if(F.col("status") == "present").alias("_tw_present"))
+    joined = per_student.join(students.select("student_id", "group_number"), "student_id")
+    totals = joined.groupBy("group_number", "month").agg(
+        F.sum("_tw_rows").cast("bigint").alias("rows"), F.sum("_tw_present").cast("bigint").alias("present"))
+    return totals.withColumn("present_share", rounded_mean(F.col("present"), F.col("rows"), 4))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # ---------------------------------------------------------------------------
@@ -134,6 +152,11 @@ def attendance_report_after_fixes(spark: SparkSession, folder: str) -> DataFrame
     return attendance_by_day(upsert_attendance(*_inputs(spark, folder)))
 
 
+def attendance_rate_by_group_job(spark: SparkSession, folder: str) -> DataFrame:
+    return attendance_rate_by_group(read_table(spark, folder, "attendance"),
+                                    read_table(spark, folder, "students"))
+
+
 def attendance_distinct_students_approx(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_students_per_day(read_table(spark, folder, "attendance"))
 
@@ -178,3 +201,11 @@ SELECT attendance_id, student_id, date_attended,
        CASE WHEN student_id = {DEFAULT_STUDENT} AND date_attended = DATE '{DEFAULT_DAY.isoformat()}'
             THEN '{DEFAULT_STATUS}' ELSE status END AS status
 FROM attendance"""
+ATTENDANCE_RATE_BY_GROUP_SQL = """
+SELECT s.group_number, date_trunc('month', a.date_attended)::DATE AS month, count(*) AS rows,
+       count(*) FILTER (WHERE a.status = 'present') AS present,
+       CAST(CAST(sign(count(*) FILTER (WHERE a.status = 'present'))
+                 * ((20000 * count(*) FILTER (WHERE a.status = 'present') + count(*)) // (2 * count(*)))
+            AS DOUBLE) / 10000 AS DECIMAL(12,4)) AS present_share
+FROM attendance a JOIN students s ON a.student_id = s.student_id
+GROUP BY s.group_number, date_trunc('month', a.date_attended)"""

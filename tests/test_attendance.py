@@ -18,6 +18,7 @@ CASES = [
     (at.attendance_report_after_fixes, at.ATTENDANCE_REPORT_AFTER_FIXES_SQL),
     (at.attendance_lookup_job, at.ATTENDANCE_LOOKUP_SQL),
     (at.update_attendance_status, at.UPDATE_ATTENDANCE_STATUS_SQL),
+    (at.attendance_rate_by_group_job, at.ATTENDANCE_RATE_BY_GROUP_SQL),
 ]
 
 
