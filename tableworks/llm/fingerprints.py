@@ -30,13 +30,13 @@ class FingerprintRule:
 
     rarest: float = 0.001
     commonest: float = 0.2
-    subsets: int = 64
-    #: A subset holds one in ``2 ** subset_bits`` terms, so one or two terms of a usual text.
-    subset_bits: int = 7
+    subsets: int = 128
+    #: A subset holds one in ``2 ** subset_bits`` terms, so about one term of a usual text.
+    subset_bits: int = 8
     bucket_count: int = 1 << 15
 
 
-_DIGITS = 4
+_DIGITS = 2
 _NONE = "." * _DIGITS
 
 
@@ -71,7 +71,7 @@ def lexicon(docs: DataFrame, rule: FingerprintRule, text_col: str = "text") -> C
 
 
 def fingerprint(text: Column, known: Column, rule: FingerprintRule) -> Column:
-    """The fingerprint of a text, as a string of four hexadecimal digits per subset.
+    """The fingerprint of a text, as a string of two hexadecimal digits per subset.
 
     A subset without a term of the text shows as dots. A text with no term of the lexicon has a hash
     of all its terms instead. Equal texts have equal fingerprints; a null text counts as empty.
