@@ -8,9 +8,9 @@
 3. Candidates that remain are confirmed on the full sets of both texts.
 
 A band's group isn't paired with itself at once. First, each member is compared with
-one hub of its group, which joins large groups of copies with one link per member.
-Then only members of different components are compared. So the components are those
-of all links, though pairs inside a component are left out.
+one hub of its group, in a few rounds with another hub each, which joins large groups of
+copies by few links per member. Then only members of different components are compared.
+So the components are those of all links, though pairs inside a component are left out.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tableworks.llm.components import connected_components
 from tableworks.llm.corpus import batches_of, read_documents, rows, stored
+from tableworks.llm.token_ids import Recent
 
 #: Odd multiplier that mixes the hashes of a shingle's words.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,33 +51,24 @@ class NearDuplicateRule:
     bands: int = 44
     band_size: int = 6
     slack: float = 0.15
+    hub_rounds: int = 3
     seed: int = 7
 
 
 class ShingleSets:
     """Turns texts into sorted arrays of 64-bit shingle hashes."""
 
-    def __init__(self, words: int, most_words: int = 400_000):
+    def __init__(self, words: int, most_words: int = 500_000):
         self._words = words
-        self._most_words = most_words
-        self._known: dict[bytes, int] = {}
-
-    def _hash(self, word: bytes) -> int:
-        found = self._known.get(word)
-        if found is None:
-            found = xxhash.xxh3_64_intdigest(word)
-            if len(word) <= 64:
-                self._known[word] = found
-        return found
+        self._hashes = Recent(xxhash.xxh3_64_intdigest, most_words)
 
     def of(self, text: str | None) -> np.ndarray:
         """Distinct shingles; a text with fewer words is one shingle, one without words none."""
         words = (text or "").encode().lower().split()  # bytes: only A-Z and ASCII white space
         if not words:
             return np.zeros(0, np.uint64)
-        if len(self._known) > self._most_words:
-            self._known.clear()
-        hashes = np.fromiter(map(self._hash, words), np.uint64, len(words))
+        self._hashes.trim()
+        hashes = np.fromiter(map(self._hashes.__getitem__, words), np.uint64, len(words))
         size = min(self._words, len(words))
         count = len(words) - size + 1
         mixed = np.full(count, np.uint64(size))
@@ -120,7 +112,7 @@ class MinHasher:
         return np.bitwise_or.reduce(low << shifts, axis=1).view(np.int64)
 
 
-_SKETCHES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.string()),
+_SKETCHES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
                        ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
 
@@ -134,12 +126,12 @@ def sketch(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
             if not len(shingles):
                 return key, 0, None, None, None
             minima = hasher.minima(shingles)
-            return (key, len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()),
+            return (key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
                     hasher.bands(minima), hasher.packed(minima))
 
         return batches_of((one(*row) for row in rows(batches)), _SKETCHES)
 
-    return docs.mapInArrow(task, "doc_id long, n_shingles long, set_key string, "
+    return docs.mapInArrow(task, "doc_id long, n_shingles long, set_key binary, "
                                  "bands array<long>, bits array<long>")
 
 
@@ -155,45 +147,70 @@ def _estimate(a: str, b: str, rule: NearDuplicateRule) -> Column:
 
 
 def _sets(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    schema = pa.schema([("node", pa.string()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("node", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(rule.words)
         return batches_of(((node, sets.of(text).view(np.int64)) for node, text in rows(batches)), schema, 128)
 
-    return docs.mapInArrow(task, "node string, shingles array<long>")
+    return docs.mapInArrow(task, "node binary, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(nodes.join(needed, "node").select("node", "doc_id"), "doc_id").select("node", "text")
-    sets = stored(_sets(texts, rule), "shingle-sets")
     both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
     return both.where(100 * F.col("shared") >= rule.percent * union).select("a", "b")
 
 
-def _by_hubs(keys: DataFrame) -> DataFrame:
-    """Each band group's members paired with its smallest member."""
-    hubs = keys.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
-    return (keys.join(hubs.select("band", "b"), "band").where("node <> b")
-            .select(F.col("node").alias("a"), "b").distinct())
+def _likely(rule: NearDuplicateRule) -> Column:
+    return _estimate("bits_a", "bits_b", rule) >= rule.percent / 100 - rule.slack
 
 
-def _across_components(keys: DataFrame, nodes: DataFrame, names: DataFrame,
-                       rule: NearDuplicateRule) -> DataFrame:
-    """Likely pairs in the band groups that members of several components share."""
+def _open_bands(keys: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Nodes with their components, in the band groups that hold several components."""
+    if names is None:
+        return keys.withColumn("component", F.col("node"))
     named = keys.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("band"))
-    open_keys = named.join(mixed, "band").join(nodes.select("node", "bits"), "node")
-    a = open_keys.toDF("a", "band", "of_a", "bits_a")
-    b = open_keys.toDF("b", "band", "of_b", "bits_b")
-    likely = _estimate("bits_a", "bits_b", rule) >= rule.percent / 100 - rule.slack
-    return (a.join(b, (a.band == b.band) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & likely)
-            .select("a", "b").distinct())
+    mixed = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return named.join(mixed.select("band"), "band")
+
+
+def _by_hubs(keys: DataFrame, nodes: DataFrame, turn: int, rule: NearDuplicateRule) -> DataFrame:
+    """Likely pairs of each band group's hub and the members of other components."""
+    hubs = keys.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("hub"))
+    pairs = keys.join(hubs, "band").where("component <> hub.component").select(
+        F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    bits = nodes.select("node", "bits")
+    return (pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
+            .where(_likely(rule)).select("a", "b"))
+
+
+def _by_members(keys: DataFrame, nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Likely pairs of band group members that belong to different components."""
+    sides = keys.select("band", "node", "component").join(nodes.select("node", "bits"), "node").select(
+        "band", "node", "component", "bits")
+    a, b = sides.toDF("band", "a", "of_a", "bits_a"), sides.toDF("band_b", "b", "of_b", "bits_b")
+    apart = (F.col("band") == F.col("band_b")) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
+    return a.join(b, apart & _likely(rule)).select("a", "b").distinct()
+
+
+def _components(nodes: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The component of every linked node."""
+    every = nodes.select("node", F.explode("bands").alias("band"))
+    shared = every.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    keys = stored(every.join(shared, "band").select("node", "band"), "shared-bands")
+    candidates = nodes.select("node", "doc_id").join(keys.select("node").distinct(), "node")
+    sets = stored(_sets(docs.join(candidates, "doc_id").select("node", "text"), rule), "shingle-sets")
+    links = names = None
+    for turn in range(rule.hub_rounds + 1):
+        groups = _open_bands(keys, names)
+        pairs = _by_hubs(groups, nodes, turn, rule) if turn < rule.hub_rounds else _by_members(groups, nodes, rule)
+        found = stored(_confirmed(pairs, sets, rule), "links")
+        links = found if links is None else links.union(found)
+        names = connected_components(links)
+    return names
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(),
@@ -213,18 +230,7 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
         .groupBy(F.col("set_key").alias("node"))
         .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
         "distinct-sets")
-    keys = nodes.select("node", F.explode("bands").alias("band"))
-    pairs = _by_hubs(keys)
-    bits = nodes.select("node", "bits")
-    likely = stored(
-        pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-        .where(_estimate("bits_a", "bits_b", rule) >= rule.percent / 100 - rule.slack).select("a", "b"),
-        "likely-pairs")
-    links = stored(_confirmed(likely, nodes, docs, rule), "links")
-    names = connected_components(links)
-    more = stored(_across_components(keys, nodes, names, rule), "likely-pairs")
-    names = connected_components(links.union(stored(_confirmed(more, nodes, docs, rule), "links")))
-
+    names = _components(nodes, docs, rule)
     named = nodes.select("node", "doc_id").join(names, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

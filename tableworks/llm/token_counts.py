@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableworks.llm.corpus import batches_of, read_documents, rows, tokenizer_path
-from tableworks.llm.token_ids import split_parts
+from tableworks.llm.token_ids import Recent, split_parts, without_marks
 
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -29,44 +29,36 @@ def whole_tokens(tokenizer: Tokenizer) -> set[str]:
     return {text for text, found in zip(texts, encoded, strict=True) if len(found.ids) == 1}
 
 
-class _Merged(dict):
-    """Counts of words that are no whole token, filled as they are met."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
-
-    def __missing__(self, part: str) -> int:
-        n = len(self._tokenizer.encode(" " + part, add_special_tokens=False).ids)
-        if len(part) <= 64:
-            self[part] = n
-        return n
-
-
 class TokenCounter:
     """Token counts equal to the length of ``Tokenizer.encode(text).ids`` without special tokens."""
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = {t[1:]: 1 for t in whole_tokens(self._tokenizer) if t[0] == " " and len(t) > 1}
-        self._most_words = most_words
-        self._counts = _Merged(self._tokenizer)
-        self._counts.update(self._whole)
+        self._whole = {t[1:] for t in whole_tokens(self._tokenizer) if t[0] == " " and len(t) > 1}
+        self._counts = Recent(self._part, most_words)
+        self._marks = Recent(self._merged, most_words)
+
+    def _merged(self, text: str) -> int:
+        return len(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _part(self, part: str) -> int:
+        if part in self._whole:
+            return 1
+        word, marks = without_marks(part)
+        return self._counts[word] + self._marks[marks] if marks else self._merged(" " + part)
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
         if any(special in text for special in self._special):
-            return len(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self._counts) > self._most_words:
-            self._counts.clear()
-            self._counts.update(self._whole)
+            return self._merged(text)
+        self._counts.trim()
+        self._marks.trim()
         first, *rest = split_parts(text)
-        alone = len(self._tokenizer.encode(first, add_special_tokens=False).ids) if first else 0
-        return alone + sum(map(self._counts.__getitem__, rest))
+        return (self._merged(first) if first else 0) + sum(map(self._counts.__getitem__, rest))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",

@@ -8,6 +8,7 @@ the same ids. Parts repeat often; each worker keeps those it has seen.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -23,18 +24,37 @@ def split_parts(text: str) -> list[str]:
     return text.split(" ")
 
 
-class _Parts(dict):
-    """Ids of the parts seen so far, as the bytes of little-endian integers."""
+def without_marks(part: str) -> tuple[str, str]:
+    """A word and the punctuation after it, which every tokenizer here takes for a piece of its own."""
+    word = part.rstrip(".,;:!?)")
+    return (word, part[len(word):]) if word and word[-1].isalpha() else (part, "")
 
-    def __init__(self, encoder: TextEncoder):
+
+class Recent(dict):
+    """Values of the words met lately, computed when a word is looked up for the first time.
+
+    Between texts, :meth:`trim` sets a full dictionary aside. Words that come up again are
+    taken back from there; the others go when the next one is full.
+    """
+
+    def __init__(self, compute: Callable, most: int):
         super().__init__()
-        self._encoder = encoder
+        self._compute = compute
+        self._most = most
+        self._aside: dict = {}
+
+    def __missing__(self, word):
+        value = self._aside.get(word)
+        if value is None:
+            value = self._compute(word)
+        if len(word) <= 64:  # long words hardly repeat
+            self[word] = value
+        return value
 
-    def __missing__(self, part: str) -> bytes:
-        ids = self._encoder.by_library(" " + part)
-        if len(part) <= 64:  # long parts hardly repeat
-            self[part] = ids
-        return ids
+    def trim(self) -> None:
+        if len(self) > self._most:
+            self._aside = dict(self)
+            self.clear()
 
 
 class TextEncoder:
@@ -44,26 +64,30 @@ class TextEncoder:
     text that contains a special token's string goes to the library as a whole.
     """
 
-    def __init__(self, path: str, width: int = 4, most_parts: int = 400_000):
+    def __init__(self, path: str, width: int = 4, most_parts: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._width = width
-        self._most_parts = most_parts
-        self._parts = _Parts(self)
+        self._parts = Recent(self._part, most_parts)
+        self._marks = Recent(self.by_library, most_parts)
 
     def by_library(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([i.to_bytes(self._width, "little") for i in ids])
 
+    def _part(self, part: str) -> bytes:
+        word, marks = without_marks(part)
+        return self._parts[word] + self._marks[marks] if marks else self.by_library(" " + part)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text counts as empty."""
         if not text:
             return b""
         if any(special in text for special in self._special):
             return self.by_library(text)
-        if len(self._parts) > self._most_parts:
-            self._parts.clear()
+        self._parts.trim()
+        self._marks.trim()
         first, *rest = split_parts(text)
         return (self.by_library(first) if first else b"") + b"".join(map(self._parts.__getitem__, rest))
