@@ -8,6 +8,8 @@ the same ids. Parts repeat often; each worker keeps those it has seen.
 from __future__ import annotations
 
 import re
+import string
+from array import array
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
@@ -26,10 +28,17 @@ def split_parts(text: str) -> list[str]:
 
 def without_marks(part: str) -> tuple[str, str]:
     """A word and the punctuation after it, which every tokenizer here takes for a piece of its own."""
-    word = part.rstrip(".,;:!?)")
+    word = part.rstrip(string.punctuation)
     return (word, part[len(word):]) if word and word[-1].isalpha() else (part, "")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in own]
+    return {byte: chr(byte) for byte in own} | {byte: chr(256 + at) for at, byte in enumerate(others)}
+
+
 class Recent(dict):
     """Values of the words met lately, computed when a word is looked up for the first time.
 
@@ -64,22 +73,36 @@ class TextEncoder:
     text that contains a special token's string goes to the library as a whole.
     """
 
-    def __init__(self, path: str, width: int = 4, most_parts: int = 500_000):
+    def __init__(self, path: str, width: int = 4, most_parts: int = 700_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._width = width
+        self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
+        self._letters = _byte_letters()
+        #: What a word's piece starts with when a space stands before the word.
+        self._before = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
         self._parts = Recent(self._part, most_parts)
         self._marks = Recent(self.by_library, most_parts)
 
     def by_library(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(self._width, "little") for i in ids])
+        return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array("HI"[self._width == 4], ids).tobytes()
 
     def _part(self, part: str) -> bytes:
+        """The ids of a space and a part. A word of letters is one piece and goes straight to the merges."""
         word, marks = without_marks(part)
-        return self._parts[word] + self._marks[marks] if marks else self.by_library(" " + part)
+        if marks:
+            return self._parts[word] + self._marks[marks]
+        if part.isalpha():
+            plain = self._normalizer.normalize_str(part) if self._normalizer else part
+            if plain.isalpha():
+                piece = self._before + plain.encode().decode("latin-1").translate(self._letters)
+                return self._bytes([token.id for token in self._model.tokenize(piece)])
+        return self.by_library(" " + part)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text counts as empty."""
