@@ -71,7 +71,7 @@ def foreign_key_violations(child: DataFrame, table: str, id_col: str, column: st
 
 def char_length(column: str) -> Column:
     """``VARCHAR`` length: code points after removing trailing U+0020 spaces."""
-    return F.char_length(F.regexp_replace(F.col(column), " +$", ""))
+    return F.char_length(F.rtrim(F.col(column)))
 
 
 def length_violations(df: DataFrame, table: str, id_col: str,

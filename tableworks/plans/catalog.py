@@ -120,6 +120,27 @@ def add_devices(catalog: DataFrame, additions: DataFrame) -> tuple[DataFrame, Da
     return catalog.unionByName(appended), flagged.where(~F.col("_tw_ok")).drop("_tw_ok")
 
 
+def missing_fields(device: DataFrame) -> DataFrame:
+    """Add ``missing_fields``: the required fields of each device's kind that are NULL."""
+    of_kind = {"os": "Smartphone", "memory": "Smartphone", "screen_size": "Laptop", "battery": "Laptop"}
+    names = [F.when(F.col(c).isNull() & ((F.col("kind") == of_kind[c]) if c in of_kind else F.lit(True)), F.lit(c))
+             for c in ("brand", "model", "price", *of_kind)]
+    return device.withColumn("missing_fields", F.array_compact(F.array(*names)))
+
+
+def store_additions(catalog: DataFrame, additions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`add_devices` with the new list and the refused additions written, and read back.
+
+    Refused additions carry their ``missing_fields``.
+    """
+    spark = catalog.sparkSession
+    out = run_folder(spark, "catalog_additions")
+    devices, refused = add_devices(catalog, additions)
+    devices.write.parquet(f"{out}/devices")
+    missing_fields(refused).write.parquet(f"{out}/refused")
+    return spark.read.parquet(f"{out}/devices"), spark.read.parquet(f"{out}/refused")
+
+
 def catalog_report(catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                    inches: float = DEFAULT_INCHES) -> DataFrame:
     """The fixed catalog report, one section after another.

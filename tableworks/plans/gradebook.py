@@ -254,7 +254,8 @@ def delete_subjects(tables: dict[str, DataFrame], subject_ids: Iterable[int]) ->
 
 
 def enroll_students(tables: dict[str, DataFrame], requests: DataFrame,
-                    requested_grades: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+                    requested_grades: DataFrame, now: dt.datetime | None = None
+                    ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Add new students with their grades, each request all or nothing.
 
     ``requests``: ``batch_key, full_name, group_number``. ``requested_grades``:
@@ -262,7 +263,8 @@ def enroll_students(tables: dict[str, DataFrame], requests: DataFrame,
     A request is refused if its name or group is NULL or too long, or any of
     its grades is outside 2..5 or names an unknown subject. Accepted requests
     get student ids above the current largest, in ``batch_key`` order; their
-    grades get new grade ids the same way. Returns the per-request outcome and
+    grades get new grade ids the same way and, unless the batch gives their creation
+    times, the time ``now`` (by default that of the call). Returns the per-request outcome and
     the new ``students`` and ``grades`` tables.
     """
     subjects = tables["subjects"].select("subject_id").where(F.col("subject_id").isNotNull()).distinct()
@@ -287,13 +289,23 @@ def enroll_students(tables: dict[str, DataFrame], requests: DataFrame,
         requested_grades.join(accepted.select("batch_key", "student_id"), "batch_key"),
         tables["grades"], "grade_id", ["batch_key", "item"])
     students = tables["students"].unionByName(accepted.select(*tables["students"].columns))
-    grade_cols = tables["grades"].columns
-    grades = tables["grades"].unionByName(new_grades.select(
-        *[F.lit(None).cast("timestamp_ntz").alias(c) if c not in new_grades.columns else F.col(c)
-          for c in grade_cols]))
+    new_grades = apply_created_at(new_grades, now or dt.datetime.now())
+    grades = tables["grades"].unionByName(new_grades.select(*tables["grades"].columns))
     return outcome, {"students": students, "grades": grades}
 
 
+def store_enrolment(tables: dict[str, DataFrame], requests: DataFrame, requested_grades: DataFrame,
+                    now: dt.datetime | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """:func:`enroll_students` with the outcome and both new tables written, and read back."""
+    outcome, changed = enroll_students(tables, requests, requested_grades, now)
+    spark = requests.sparkSession
+    out = run_folder(spark, "enrolment")
+    for name, table in {"outcome": outcome, **changed}.items():
+        table.write.parquet(f"{out}/{name}")
+    return (spark.read.parquet(f"{out}/outcome"),
+            {name: spark.read.parquet(f"{out}/{name}") for name in changed})
+
+
 def apply_created_at(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """Fill an omitted ``created_at`` with one insert timestamp for the whole batch."""
     return quality.apply_defaults(rows, {"created_at": F.lit(now).cast("timestamp_ntz")})
@@ -305,8 +317,8 @@ def apply_created_at(rows: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def group_key(group: F.Column) -> F.Column:
-    """Directory-safe, exact key of a group name: its UTF-8 bytes in hex, prefixed."""
-    return F.concat(F.lit("g"), F.hex(F.encode(group, "UTF-8")))
+    """Directory-safe key of a group name of any length: the hash of its UTF-8 bytes, prefixed."""
+    return F.concat(F.lit("g"), F.sha2(F.encode(group, "UTF-8"), 256))
 
 
 def write_students_by_group(students: DataFrame, path: str) -> None:

@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.session import run_folder
@@ -238,6 +238,41 @@ def status_counts(journal_rows: DataFrame) -> DataFrame:
     return journal_rows.groupBy("op", "status").agg(F.count(F.lit(1)).alias("operations"))
 
 
+def balance_history(journal_rows: DataFrame, operations: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per opened account and day with operations: their number and the closing balance.
+
+    The closing balance is that after the highest ``seq`` entered so far, so a day that
+    brings only late operations repeats the balance of the day before.
+    """
+    days = operations.select("account_number", "seq", F.to_date("entered_at").alias("day")).groupBy(
+        "account_number", "seq").agg(F.min("day").alias("day"))
+    last = F.max(F.struct("seq", "balance")).alias("last")
+    daily = (journal_rows.select("account_number", "seq", "balance").join(days, ["account_number", "seq"])
+             .groupBy("account_number", "day").agg(F.count(F.lit(1)).alias("operations"), last))
+    so_far = Window.partitionBy("account_number").orderBy("day")
+    return (daily.join(opened.select("account_number"), "account_number", "left_semi")
+            .select("account_number", "day", "operations", F.max("last").over(so_far)["balance"].alias("closing_balance")))
+
+
+def balance_by_day(history: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per day and kind of account: all balances at the day's end and the accounts that were active.
+
+    Each day adds its changes to the opening total, so idle accounts need no row of their own.
+    """
+    before = F.lag("closing_balance").over(Window.partitionBy("account_number").orderBy("day"))
+    accounts = opened.select("account_number", "kind", F.col("balance").alias("opening"))
+    changes = (history.join(accounts, "account_number")
+               .withColumn("change", F.col("closing_balance") - F.coalesce(before, F.col("opening")))
+               .groupBy("day", "kind").agg(F.sum("change").alias("change"), F.count(F.lit(1)).alias("active_accounts")))
+    opening = accounts.groupBy("kind").agg(F.sum("opening").alias("opening"))
+    # One row per day and kind: as many as the calendar has, whatever the number of accounts.
+    grid = opening.withColumn("day", F.explode(changes.agg(F.collect_set("day")).scalar()))
+    total = F.sum(F.coalesce("change", F.lit(0.0))).over(Window.partitionBy("kind").orderBy("day"))
+    return grid.join(changes, ["day", "kind"], "left").select(
+        "day", "kind", (F.col("opening") + total).alias("total_balance"),
+        F.coalesce("active_accounts", F.lit(0)).cast("bigint").alias("active_accounts"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # ---------------------------------------------------------------------------
@@ -271,6 +306,17 @@ def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     return replay_job(spark, folder)["statements"]
 
 
+def ledger_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    opened, operations = _inputs(spark, folder)
+    return balance_history(replay_job(spark, folder)["journal"], operations, opened)
+
+
+def bank_balance_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{run_folder(spark, 'balance_history')}/history"
+    ledger_balance_history(spark, folder).write.parquet(path)
+    return balance_by_day(spark.read.parquet(path), open_accounts(read_table(spark, folder, "accounts")))
+
+
 def ledger_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return status_counts(journal(replay(*_inputs(spark, folder))))
 

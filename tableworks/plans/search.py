@@ -92,6 +92,17 @@ def refresh_search_vectors(stored: DataFrame, changes: DataFrame, config: str =
     return kept.unionByName(fresh.select(*stored.columns))
 
 
+def store_changed_notes(stored: DataFrame, post: DataFrame, changes: DataFrame,
+                        config: str = "russian") -> tuple[DataFrame, DataFrame]:
+    """Write the notes and the word index after ``changes``, and read both back."""
+    spark = stored.sparkSession
+    out = run_folder(spark, "notes_changed")
+    refresh_search_vectors(stored, changes, config).write.parquet(f"{out}/notes")
+    notes = spark.read.parquet(f"{out}/notes")
+    fresh = notes.join(changes.select("note_id"), "note_id", "left_semi")
+    return notes, write_postings(refresh_postings(post, fresh), f"{out}/postings")
+
+
 def refresh_postings(post: DataFrame, changed_notes: DataFrame) -> DataFrame:
     """Postings after notes were inserted or edited (``changed_notes`` carry fresh vectors)."""
     kept = post.join(changed_notes.select("note_id"), "note_id", "left_anti").select("lexeme", "note_id")

@@ -31,15 +31,15 @@ EXTRACT_FIELDS = {
 def read_extract_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Typed rows of a ``products``, ``customers`` or ``sales`` CSV file, with ``line_no``.
 
-    Blank lines are skipped; missing trailing fields are NULL; extra fields
-    are ignored.
+    Blank lines are skipped, and so are lines without a readable id in their first
+    field; missing trailing fields are NULL; extra fields are ignored.
     """
     fields = EXTRACT_FIELDS[kind]
     lines = read_lines(spark, path).where((F.col("line_no") > 1) & (F.col("line") != ""))
     parts = F.split("line", ",")
     cols = [F.get(parts, i).try_cast(t).alias(name) if t != "string" else F.get(parts, i).alias(name)
             for i, (name, t) in enumerate(fields)]
-    return lines.select(*cols, (F.col("line_no") - 1).alias("line_no"))
+    return lines.select(*cols, (F.col("line_no") - 1).alias("line_no")).where(F.col(fields[0][0]).isNotNull())
 
 
 def write_database(df: DataFrame, url: str, table: str, key: str,
