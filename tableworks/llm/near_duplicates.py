@@ -31,8 +31,8 @@ from tableworks.llm.token_ids import Recent
 
 #: Odd multiplier that mixes the hashes of a shingle's words.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Hash functions whose minima are computed at a time, to bound a long text's memory.
-_AT_ONCE = 8
+#: Hashes computed at a time, to bound a long text's memory.
+_AT_ONCE = 1 << 15
 _BITS = 2
 _LANES = 64 // _BITS
 
@@ -52,6 +52,10 @@ class NearDuplicateRule:
     band_size: int = 6
     slack: float = 0.15
     hub_rounds: int = 3
+    #: Minima of which candidates keep one bit each, for a closer estimate before members are compared.
+    #: Its standard error at 0.8 is 0.013, so ``close_slack`` too loses a true link a few times in a million.
+    close_minima: int = 2048
+    close_slack: float = 0.06
     seed: int = 7
 
 
@@ -81,18 +85,19 @@ class ShingleSets:
 class MinHasher:
     """Band keys and packed low bits of a set's minima."""
 
-    def __init__(self, rule: NearDuplicateRule):
+    def __init__(self, rule: NearDuplicateRule, count: int | None = None):
         self._rule = rule
-        self._count = rule.bands * rule.band_size
+        self._count = count or rule.bands * rule.band_size
         random = np.random.default_rng(rule.seed)
         self._factors = random.integers(1, 1 << 63, self._count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self._added = random.integers(0, 1 << 63, self._count, dtype=np.uint64)
 
     def minima(self, shingles: np.ndarray) -> np.ndarray:
         parts = []
-        for at in range(0, self._count, _AT_ONCE):
-            hashed = shingles[None, :] * self._factors[at:at + _AT_ONCE, None]
-            hashed += self._added[at:at + _AT_ONCE, None]
+        step = max(1, _AT_ONCE // len(shingles))
+        for at in range(0, self._count, step):
+            hashed = shingles[None, :] * self._factors[at:at + step, None]
+            hashed += self._added[at:at + step, None]
             parts.append(hashed.min(axis=1))
         return np.concatenate(parts)
 
@@ -104,11 +109,11 @@ class MinHasher:
             key ^= key >> np.uint64(29)
         return key.view(np.int64)
 
-    def packed(self, minima: np.ndarray) -> np.ndarray:
-        """The lowest bits after mixing, 32 minima to an integer."""
-        low = ((minima >> np.uint64(40)) & np.uint64((1 << _BITS) - 1))
-        low = np.pad(low, (0, -len(low) % _LANES)).reshape(-1, _LANES)
-        shifts = np.arange(_LANES, dtype=np.uint64) * np.uint64(_BITS)
+    def packed(self, minima: np.ndarray, bits: int = _BITS) -> np.ndarray:
+        """Low bits of the minima, as many to an integer as it holds."""
+        low, lanes = (minima >> np.uint64(40)) & np.uint64((1 << bits) - 1), 64 // bits
+        low = np.pad(low, (0, -len(low) % lanes)).reshape(-1, lanes)
+        shifts = np.arange(lanes, dtype=np.uint64) * np.uint64(bits)
         return np.bitwise_or.reduce(low << shifts, axis=1).view(np.int64)
 
 
@@ -146,18 +151,30 @@ def _estimate(a: str, b: str, rule: NearDuplicateRule) -> Column:
     return (1 - different / count - chance) / (1 - chance)
 
 
+def _close_estimate(a: str, b: str, rule: NearDuplicateRule) -> Column:
+    """Similarity from one bit per minimum, of which half agree by chance."""
+    different = reduce(Column.__add__, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
+                                        for i in range(-(-rule.close_minima // 64))))
+    return 1 - 2 * different / rule.close_minima
+
+
 def _sets(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    schema = pa.schema([("node", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+    """The full shingle set of each node's text, and one bit of each of many minima."""
+    schema = pa.schema([("node", pa.binary()), ("shingles", pa.list_(pa.int64())),
+                        ("close_bits", pa.list_(pa.int64()))])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets(rule.words)
-        return batches_of(((node, sets.of(text).view(np.int64)) for node, text in rows(batches)), schema, 128)
+        sets, hasher = ShingleSets(rule.words), MinHasher(rule, rule.close_minima)
+        found = ((node, sets.of(text)) for node, text in rows(batches))
+        return batches_of(((node, own.view(np.int64), hasher.packed(hasher.minima(own), 1)) for node, own in found),
+                          schema, 128)
 
-    return docs.mapInArrow(task, "node binary, shingles array<long>")
+    return docs.mapInArrow(task, "node binary, shingles array<long>, close_bits array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
+    sets = sets.select("node", "shingles")
     both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
@@ -187,13 +204,21 @@ def _by_hubs(keys: DataFrame, nodes: DataFrame, turn: int, rule: NearDuplicateRu
             .where(_likely(rule)).select("a", "b"))
 
 
-def _by_members(keys: DataFrame, nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Likely pairs of band group members that belong to different components."""
-    sides = keys.select("band", "node", "component").join(nodes.select("node", "bits"), "node").select(
-        "band", "node", "component", "bits")
-    a, b = sides.toDF("band", "a", "of_a", "bits_a"), sides.toDF("band_b", "b", "of_b", "bits_b")
+def _by_members(keys: DataFrame, nodes: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Likely pairs of band group members that belong to different components.
+
+    A pair that shares several bands comes from the first of them only.
+    """
+    sides = (keys.select("band", "node", "component").join(nodes.select("node", "bits", "bands"), "node")
+             .join(sets.select("node", "close_bits"), "node")
+             .select("band", "node", "component", "bits", "bands", "close_bits"))
+    a = sides.toDF("band", "a", "of_a", "bits_a", "bands_a", "close_a")
+    b = sides.toDF("band_b", "b", "of_b", "bits_b", "bands_b", "close_b")
     apart = (F.col("band") == F.col("band_b")) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
-    return a.join(b, apart & _likely(rule)).select("a", "b").distinct()
+    close = _close_estimate("close_a", "close_b", rule) >= rule.percent / 100 - rule.close_slack
+    first = F.get(F.array_intersect("bands_a", "bands_b"), 0) == F.col("band")
+    # The cheap test comes first; the others run only for the pairs that pass it.
+    return a.join(b, apart & F.when(_likely(rule), F.when(close, first))).select("a", "b")
 
 
 def _components(nodes: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -206,7 +231,8 @@ def _components(nodes: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> D
     links = names = None
     for turn in range(rule.hub_rounds + 1):
         groups = _open_bands(keys, names)
-        pairs = _by_hubs(groups, nodes, turn, rule) if turn < rule.hub_rounds else _by_members(groups, nodes, rule)
+        pairs = _by_hubs(groups, nodes, turn, rule) if turn < rule.hub_rounds else _by_members(
+            groups, nodes, sets, rule)
         found = stored(_confirmed(pairs, sets, rule), "links")
         links = found if links is None else links.union(found)
         names = connected_components(links)
