@@ -31,8 +31,14 @@ def missing_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return incoming.join(target.select(*keys), list(keys), "left_anti").select(*incoming.columns)
 
 
-def load_new_keys(target: DataFrame, incoming: DataFrame, key: str,
-                  order: Sequence[Column | str]) -> DataFrame:
-    """``INSERT ... ON CONFLICT DO NOTHING``: add the first incoming row of each new key."""
-    fresh = missing_rows(first_per_key(incoming, [key], order), target, [key])
-    return target.unionByName(fresh.select(*target.columns))
+def append_new_keys(incoming: DataFrame, key: str, path: str) -> DataFrame:
+    """``INSERT ... ON CONFLICT DO NOTHING`` into the Parquet table at ``path``, made if missing.
+
+    Only rows whose key the table doesn't hold are written; a NULL key counts as a key here.
+    ``incoming`` has one row per key. Returns the table as it is afterwards.
+    """
+    spark = incoming.sparkSession
+    incoming.limit(0).write.mode("ignore").parquet(path)
+    held = spark.read.schema(incoming.schema).parquet(path).select(F.col(key).alias("_tw_held"))
+    incoming.join(held, F.col(key).eqNullSafe(F.col("_tw_held")), "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(incoming.schema).parquet(path)

@@ -9,6 +9,8 @@ which Spark computes per partition and merges, never a full sort.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,15 +251,23 @@ def devices_with_app_job(spark: SparkSession, folder: str, app: str = DEFAULT_AP
 
 
 def count_large_laptops_job(spark: SparkSession, folder: str, inches: float = DEFAULT_INCHES) -> DataFrame:
-    return count_large_laptops(catalog_of(spark, folder), inches)
+    return count_large_laptops(device_text.devices_by_line(read_table(spark, folder, "device_lines")), inches)
+
+
+def _one_device(spark: SparkSession, folder: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``find`` picks from the catalog, with its list position counted from the lines before it."""
+    devices = device_text.devices_by_line(read_table(spark, folder, "device_lines"))
+    found = find(devices)
+    before = devices.where(F.col("pos") < found.select("pos").scalar()).select(F.count(F.lit(1))).scalar()
+    return found.withColumn("pos", before)
 
 
 def max_memory_phone_job(spark: SparkSession, folder: str) -> DataFrame:
-    return max_memory_phone(catalog_of(spark, folder))
+    return _one_device(spark, folder, max_memory_phone)
 
 
 def cheapest_max_memory_phone_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cheapest_max_memory_phone(catalog_of(spark, folder))
+    return _one_device(spark, folder, cheapest_max_memory_phone)
 
 
 def _write_sorted(spark: SparkSession, sorted_list: DataFrame, job: str) -> DataFrame:

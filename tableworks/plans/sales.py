@@ -20,13 +20,15 @@ and a product holding a large share of sales is combined map-side.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import leading_ymd_date
-from tableworks.operators.keys import first_per_key, load_new_keys
+from tableworks.operators.keys import append_new_keys, first_per_key
 from tableworks.session import run_folder
-from tableworks.sources.tables import read_table
+from tableworks.sources.tables import SCHEMAS, read_table
 
 MONEY = "decimal(18,6)"
 
@@ -35,26 +37,16 @@ MONEY = "decimal(18,6)"
 # ---------------------------------------------------------------------------
 
 
-def product_dimension(products: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Products dimension: the first file row of each product id; price as money.
-
-    Rows already in ``existing`` win over incoming ones (``ON CONFLICT DO NOTHING``).
-    """
-    incoming = products.select(
-        "product_id", "name", "category", F.col("price").cast(MONEY).alias("price"), "line_no")
-    if existing is None:
-        return first_per_key(incoming, ["product_id"], ["line_no"]).drop("line_no")
-    return load_new_keys(existing.withColumn("line_no", F.lit(None).cast("bigint")),
-                         incoming, "product_id", ["line_no"]).drop("line_no")
+def product_dimension(products: DataFrame) -> DataFrame:
+    """Products dimension: the first file row of each product id; price as money."""
+    rows = products.select("product_id", "name", "category", F.col("price").cast(MONEY).alias("price"), "line_no")
+    return first_per_key(rows, ["product_id"], ["line_no"]).drop("line_no")
 
 
-def customer_dimension(customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def customer_dimension(customers: DataFrame) -> DataFrame:
     """Customers dimension: the first file row of each customer id."""
-    incoming = customers.select("customer_id", "name", "region", "line_no")
-    if existing is None:
-        return first_per_key(incoming, ["customer_id"], ["line_no"]).drop("line_no")
-    return load_new_keys(existing.withColumn("line_no", F.lit(None).cast("bigint")),
-                         incoming, "customer_id", ["line_no"]).drop("line_no")
+    rows = customers.select("customer_id", "name", "region", "line_no")
+    return first_per_key(rows, ["customer_id"], ["line_no"]).drop("line_no")
 
 
 def clean_sale_dates(sales: DataFrame) -> DataFrame:
@@ -69,8 +61,8 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
     Reasons, first that applies: ``missing_field`` (product, quantity or amount
     NULL), ``bad_date``, ``duplicate`` (an earlier line with the same sale id
     passed both tests, or the id is already in ``loaded_ids``). The first
-    passing line per sale id is pre-aggregated (combined map-side) and joined
-    back, so a hot sale id never sends all its rows to one task unsplit.
+    passing line of every repeated sale id is pre-aggregated (combined map-side) and
+    joined back, so a hot sale id never sends all its rows to one task unsplit.
     """
     parsed = sales.withColumn("clean_date", leading_ymd_date("sale_date")).withColumn(
         "_tw_reason",
@@ -79,12 +71,13 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
         .when(F.col("clean_date").isNull(), F.lit("bad_date")),
     )
     firsts = (parsed.where(F.col("_tw_reason").isNull() & F.col("sale_id").isNotNull())
-              .groupBy("sale_id").agg(F.min("line_no").alias("_tw_first")))
+              .groupBy("sale_id").agg(F.min("line_no").alias("_tw_first"), F.count(F.lit(1)).alias("_tw_n"))
+              .where("_tw_n > 1").drop("_tw_n"))
     labeled = parsed.join(firsts, "sale_id", "left")
     dup = F.col("line_no") != F.col("_tw_first")
     if loaded_ids is not None:
-        labeled = labeled.join(loaded_ids.select("sale_id").distinct().withColumn("_tw_seen", F.lit(True)),
-                               "sale_id", "left")
+        seen = loaded_ids.select(F.col("sale_id").alias("_tw_id")).distinct().withColumn("_tw_seen", F.lit(True))
+        labeled = labeled.join(seen, F.col("sale_id").eqNullSafe(F.col("_tw_id")), "left")
         dup = dup | F.col("_tw_seen").isNotNull()
     reason = F.coalesce(F.col("_tw_reason"), F.when(dup, F.lit("duplicate")))
     return labeled.select(*sales.columns, "clean_date", reason.alias("reject_reason"))
@@ -128,18 +121,15 @@ def region_category_report(facts: DataFrame, products_dim: DataFrame,
     """Total sales and count per customer region and product category.
 
     Only sales whose product and customer are both in their dimensions count
-    (inner joins). Sales are summed per (product, customer) first, so the two
-    dimension joins see one row per pair and a hot product or customer is
-    combined map-side; money stays exact decimal.
+    (inner joins). Pairs of product and customer hardly repeat, so sales are summed
+    after the joins, map-side per region and category; money stays exact decimal.
     """
-    per_pair = facts.groupBy("product_id", "customer_id").agg(
-        F.sum("amount").alias("_tw_total"), F.count(F.lit(1)).alias("_tw_cnt"))
-    joined = (per_pair.join(products_dim.select("product_id", "category"), "product_id")
+    joined = (facts.join(products_dim.select("product_id", "category"), "product_id")
               .join(customers_dim.select("customer_id", "region"), "customer_id"))
     return (
         joined.groupBy("region", "category").agg(
-            F.sum("_tw_total").cast("decimal(28,6)").alias("total_sales"),
-            F.sum("_tw_cnt").cast("bigint").alias("cnt"))
+            F.sum("amount").cast("decimal(28,6)").alias("total_sales"),
+            F.count(F.lit(1)).alias("cnt"))
         .orderBy(F.asc_nulls_first("region"), F.desc("total_sales"), F.asc_nulls_first("category"))
     )
 
@@ -173,32 +163,67 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def load_warehouse(products: DataFrame, customers: DataFrame, sales: DataFrame, out: str,
-                   existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Load the three extracts into a warehouse written under ``out``.
+_LOADS = "load STRING, attempt STRING"
+_STORED = f"{SCHEMAS['sale_csv']}, clean_date DATE, reject_reason STRING, attempt STRING, outcome STRING"
+
+
+def append_sales(sales: DataFrame, warehouse: str, load: str) -> None:
+    """Judge sale rows against what the warehouse holds, and store each once, by outcome.
+
+    ``load`` names this portion. A portion that is stored already is left alone, and one
+    that broke off doesn't count: rows count only once their attempt is listed in ``loads``.
+    So a job can be stopped at any point and repeated. One load runs at a time.
+    """
+    spark = sales.sparkSession
+    spark.createDataFrame([], _LOADS).write.mode("ignore").parquet(f"{warehouse}/loads")
+    spark.createDataFrame([], _STORED).write.mode("ignore").partitionBy("attempt", "outcome").parquet(
+        f"{warehouse}/sales")
+    if not _finished(spark, warehouse, load).isEmpty():
+        return
+    attempt = uuid.uuid4().hex
+    labeled = label_sales(sales, stored_facts(spark, warehouse)).withColumn(
+        "outcome", F.when(F.col("reject_reason").isNull(), "fact").otherwise("reject"))
+    labeled.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt", "outcome").parquet(
+        f"{warehouse}/sales")
+    spark.range(1).select(F.lit(load).alias("load"), F.lit(attempt).alias("attempt")).write.mode("append").parquet(
+        f"{warehouse}/loads")
+
+
+def _finished(spark: SparkSession, warehouse: str, load: str | None = None) -> DataFrame:
+    loads = spark.read.schema(_LOADS).parquet(f"{warehouse}/loads")
+    return loads if load is None else loads.where(F.col("load") == load)
+
+
+def _stored_sales(spark: SparkSession, warehouse: str, outcome: str, load: str | None) -> DataFrame:
+    rows = spark.read.schema(_STORED).parquet(f"{warehouse}/sales").where(F.col("outcome") == outcome)
+    return rows.join(_finished(spark, warehouse, load), "attempt", "left_semi")
+
+
+def stored_facts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The warehouse's fact table."""
+    return facts_from_labeled(_stored_sales(spark, warehouse, "fact", None))
+
+
+def stored_rejects(spark: SparkSession, warehouse: str, load: str | None = None) -> DataFrame:
+    """Quarantined sale rows with their reasons, of all loads or of one."""
+    return rejects_from_labeled(_stored_sales(spark, warehouse, "reject", load))
+
+
+def load_warehouse(products: DataFrame, customers: DataFrame, sales: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Load the three extracts into the warehouse at ``warehouse``, a new or an existing one.
 
-    With ``existing`` tables (``products_dim``, ``customers_dim``, ``sales_fact``)
-    existing keys win and already-loaded sale ids are refused as duplicates, so
-    re-running over the same files leaves the warehouse unchanged.
-    Returns ``products_dim``, ``customers_dim``, ``sales_fact``,
-    ``sale_rejects`` and ``extract_counts``, each written and read back.
+    Keys that it holds win, and only new rows are written, so loading the same files
+    again leaves its tables unchanged. Returns ``products_dim``, ``customers_dim`` and
+    ``sales_fact`` as they are now, with this load's ``sale_rejects`` and ``extract_counts``.
     """
-    existing = existing or {}
-    prod = write_table(product_dimension(products, existing.get("products_dim")),
-                       f"{out}/products_dim")
-    cust = write_table(customer_dimension(customers, existing.get("customers_dim")),
-                       f"{out}/customers_dim")
-    old_facts = existing.get("sales_fact")
-    label_sales(sales, old_facts).write.mode("errorifexists").parquet(f"{out}/_labeled")
-    labeled = sales.sparkSession.read.parquet(f"{out}/_labeled")
-    new_facts = facts_from_labeled(labeled)
-    if old_facts is not None:
-        new_facts = old_facts.unionByName(new_facts)
-    facts = write_table(new_facts, f"{out}/sales_fact")
-    rejects = write_table(rejects_from_labeled(labeled), f"{out}/sale_rejects")
-    counts = write_table(extract_counts(products, customers, sales), f"{out}/extract_counts")
-    return {"products_dim": prod, "customers_dim": cust, "sales_fact": facts,
-            "sale_rejects": rejects, "extract_counts": counts}
+    spark, load = sales.sparkSession, uuid.uuid4().hex
+    products_dim = append_new_keys(product_dimension(products), "product_id", f"{warehouse}/products_dim")
+    customers_dim = append_new_keys(customer_dimension(customers), "customer_id", f"{warehouse}/customers_dim")
+    append_sales(sales, warehouse, load)
+    return {"products_dim": products_dim, "customers_dim": customers_dim,
+            "sales_fact": stored_facts(spark, warehouse), "sale_rejects": stored_rejects(spark, warehouse, load),
+            "extract_counts": write_table(extract_counts(products, customers, sales),
+                                          f"{warehouse}/extract_counts/load={load}")}
 
 
 # ---------------------------------------------------------------------------
@@ -206,10 +231,10 @@ def load_warehouse(products: DataFrame, customers: DataFrame, sales: DataFrame,
 # ---------------------------------------------------------------------------
 
 
-def sales_etl_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Full ETL: load the warehouse, then report sales per product category."""
+def sales_etl_run(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Full ETL: load into ``warehouse`` (default: a new one), then report sales per product category."""
     p, c, s = (read_table(spark, folder, n) for n in ("product_csv", "customer_csv", "sale_csv"))
-    wh = load_warehouse(p, c, s, run_folder(spark, "sales_etl"))
+    wh = load_warehouse(p, c, s, warehouse or run_folder(spark, "sales_etl"))
     return category_report(wh["sales_fact"], wh["products_dim"])
 
 
@@ -237,9 +262,8 @@ def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "sales_fact")
-    labeled = write_table(label_sales(read_table(spark, folder, "sale_csv")), f"{out}/_labeled")
-    write_table(rejects_from_labeled(labeled), f"{out}/sale_rejects")
-    return write_table(facts_from_labeled(labeled), f"{out}/sales_fact")
+    append_sales(read_table(spark, folder, "sale_csv"), out, "sale_csv")
+    return stored_facts(spark, out)
 
 
 def sale_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,11 +85,20 @@ def load_catalog(lines: DataFrame, layout: str = "params_first") -> tuple[DataFr
     """(catalog, rejects): accepted devices numbered 0.. in line order, and rejected lines."""
     parsed = parse_device_lines(lines, layout)
     accepted = parsed.where(F.col("reject_reason").isNull())
-    catalog = dense_positions(accepted, ["line_no"]).select(*DEVICE_COLUMNS)
+    catalog = dense_positions(accepted.select("line_no", *DEVICE_COLUMNS[1:]), ["line_no"]).select(*DEVICE_COLUMNS)
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select("line_no", "line", "reject_reason")
     return catalog, rejects
 
 
+def devices_by_line(lines: DataFrame, layout: str = "params_first") -> DataFrame:
+    """Accepted devices with their line number as ``pos``: in list order, but with gaps.
+
+    Enough to count devices or to find one, and needs no sort.
+    """
+    accepted = parse_device_lines(lines, layout).where(F.col("reject_reason").isNull())
+    return accepted.withColumn("pos", F.col("line_no")).select(*DEVICE_COLUMNS)
+
+
 def parse_base_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Untagged ``brand;model;price;apps`` lines: (devices numbered in line order, rejects)."""
     f = F.split(F.col("line"), ";", 4)

@@ -1,86 +1,58 @@
 """Attendance corrections applied continuously as they are filed.
 
 Fixes arrive as Parquet files in filing order (``entered_at``, then
-``fix_id``). Per (student, date) key, ``applyInPandasWithState`` keeps the
-highest ``fix_id`` seen and the first fix that arrived; a fix with a lower
-id than one already applied does not override it. Each accepted improvement
-is appended to a winners log, and refused spellings to a quarantine, through
-the exactly-once file sink.
+``fix_id``). The stream keeps no state: it appends every fix to a log, with
+refused spellings apart, through the exactly-once file sink.
 
-The current attendance table is the starting table merged with the winners
-log on read: every row of a corrected key takes the winning status and keeps
+The current attendance table is the starting table merged with the log on
+read: of a key's fixes the one with the highest ``fix_id`` wins, whenever it
+arrived. Every row of a corrected key takes the winning status and keeps
 its id; a key without rows gets one inserted row whose id is the starting
-table's largest id plus the key's first fix id, so ids never collide, never
-change once given, and each new key inserts exactly one row. Reading merges
-by key with one join, instead of rewriting the whole table every micro-batch.
+table's largest id plus the id of the key's first fix to arrive, so ids never
+collide, never change once given, and each new key inserts exactly one row.
+Reading combines the log by key before its one join, instead of rewriting
+the whole table every micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tableworks.operators.keys import first_per_key
 from tableworks.plans.attendance import KEY
 from tableworks.plans.gradebook import ATTENDANCE_STATUSES
 from tableworks.sources.tables import SCHEMAS
 from tableworks.streaming.common import file_stream, run_available
 
-_EVENTS = ("student_id BIGINT, date_attended DATE, fix_id BIGINT, status STRING, first_fix_id BIGINT, "
-           "entered_at TIMESTAMP_NTZ, outcome STRING")
-
-
-def _apply_fixes(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(rows), ignore_index=True).sort_values(["entered_at", "fix_id"], kind="stable")
-    best, first = state.get if state.exists else (None, None)
-    out = []
-    for fix_id, status, entered in zip(batch["fix_id"].tolist(), batch["status"].tolist(),
-                                       batch["entered_at"].tolist()):
-        if status not in ATTENDANCE_STATUSES:
-            out.append((key[0], key[1], fix_id, status, None, entered, "refused"))
-            continue
-        if first is None:
-            first = fix_id
-        if best is None or fix_id > best:
-            best = fix_id
-            out.append((key[0], key[1], fix_id, status, first, entered, "winner"))
-    if best is not None:
-        state.update((best, first))
-    yield pd.DataFrame(out, columns=["student_id", "date_attended", "fix_id", "status", "first_fix_id",
-                                     "entered_at", "outcome"])
+_LOG = f"{SCHEMAS['attendance_fixes']}, arrived_at TIMESTAMP, outcome STRING"
 
 
-def fix_events(fixes: DataFrame) -> DataFrame:
-    """Winning improvements and refused fixes of a stream of attendance fixes."""
-    return fixes.groupBy(*KEY).applyInPandasWithState(
-        _apply_fixes, _EVENTS, "best_fix_id BIGINT, first_fix_id BIGINT", "append",
-        GroupStateTimeout.NoTimeout)
+def apply_fixes_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """Run (or resume) the corrections stream from ``source`` until caught up."""
+    known = F.coalesce(F.col("status").isin(list(ATTENDANCE_STATUSES)), F.lit(False))
+    fixes = file_stream(spark, source, SCHEMAS["attendance_fixes"], files_per_batch).select(
+        "*", F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.when(known, "accepted").otherwise("refused").alias("outcome"))
+    run_available(fixes, f"{out}/fixes", f"{out}/_checkpoint", partition_by=["outcome"])
 
 
-def apply_fixes_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = 1,
-                       state_partitions: int | None = None) -> None:
-    """Run (or resume) the corrections stream from ``source`` until caught up."""
-    fixes = file_stream(spark, source, SCHEMAS["attendance_fixes"], files_per_batch)
-    run_available(fix_events(fixes), f"{out}/events", f"{out}/_checkpoint", partition_by=["outcome"],
-                  state_partitions=state_partitions)
+def _logged(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    return spark.read.schema(_LOG).parquet(f"{out}/fixes").where(F.col("outcome") == outcome)
 
 
 def current_attendance(spark: SparkSession, start: DataFrame, out: str) -> DataFrame:
-    """The attendance table now: ``start`` merged with the winning fixes logged so far."""
-    events = spark.read.schema(_EVENTS).parquet(f"{out}/events")
-    winners = first_per_key(events.where(F.col("outcome") == "winner"), KEY, [F.desc("fix_id")])
-    updates = winners.select(*KEY, F.col("status").alias("_tw_new"))
-    updated = start.join(updates, KEY, "left").select(
+    """The attendance table now: ``start`` merged with the fixes logged so far."""
+    winners = _logged(spark, out, "accepted").groupBy(*KEY).agg(
+        F.max(F.struct("fix_id", "status"))["status"].alias("_tw_new"),
+        F.min(F.struct("arrived_at", "entered_at", "fix_id"))["fix_id"].alias("_tw_first"))
+    updated = start.join(winners, KEY, "left").select(
         "attendance_id", "student_id", "date_attended", F.coalesce("_tw_new", "status").alias("status"))
     top = start.select(F.coalesce(F.max("attendance_id"), F.lit(0))).scalar()
     inserted = winners.join(start.select(*KEY), KEY, "left_anti").select(
-        (top + F.col("first_fix_id")).alias("attendance_id"), "student_id", "date_attended", "status")
+        (top + F.col("_tw_first")).alias("attendance_id"), "student_id", "date_attended",
+        F.col("_tw_new").alias("status"))
     return updated.unionByName(inserted)
 
 
 def refused_fixes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(_EVENTS).parquet(f"{out}/events").where(F.col("outcome") == "refused")
+    return _logged(spark, out, "refused")

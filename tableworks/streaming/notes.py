@@ -1,8 +1,8 @@
 """Note search vectors and postings kept current as notes arrive in a stream.
 
 Each arriving note gets its search vector (same expressions as the batch
-job); notes with vectors and their postings are appended by two streaming
-queries over the same source, each with its own checkpoint and the
+job). One streaming query appends the notes with their vectors, a second one
+reads these and appends their postings. Each has its own checkpoint and the
 exactly-once file sink, so a stop and restart loses and repeats nothing.
 """
 
@@ -15,11 +15,11 @@ from tableworks.sources.tables import SCHEMAS
 from tableworks.streaming.common import file_stream, run_available
 
 
-def index_notes_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = 1) -> None:
+def index_notes_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
     """Run (or resume) the note indexing streams from ``source`` until caught up."""
     notes = with_search_vectors(file_stream(spark, source, SCHEMAS["notes"], files_per_batch))
     run_available(notes, f"{out}/notes", f"{out}/_checkpoint_notes")
-    notes = with_search_vectors(file_stream(spark, source, SCHEMAS["notes"], files_per_batch))
+    notes = spark.readStream.schema(notes.schema).parquet(f"{out}/notes")
     run_available(postings(notes), f"{out}/postings", f"{out}/_checkpoint_postings")
 
 

@@ -1,91 +1,33 @@
 """Sales fact load as a stream: exactly-once, restartable, duplicates refused across batches.
 
-Sale rows arrive as Parquet files. Per row, missing fields and bad dates are
-judged by column expressions. Repeated sale ids are judged per sale id with
-``applyInPandasWithState``: the state remembers that an id has loaded, so a
-repeat in any later micro-batch is refused, and within one micro-batch the
-smallest ``line_no`` wins. Labeled rows go to one Parquet table partitioned
-by outcome (``fact`` or ``reject``) through the file sink, whose log and the
-checkpoint make a stop and restart lose and repeat nothing.
+Sale rows arrive as Parquet files. Each micro-batch is loaded like a file of the batch
+job: rows are judged by column expressions and against the sale ids already loaded, and
+within one micro-batch the smallest ``line_no`` wins. A batch that runs again after a
+stop is recognised by its number, so nothing is lost or stored twice.
 
-Because a batch load and this stream apply the same rules, running the stream
-over the file in line order gives exactly the batch fact table, whatever the
-batch boundaries; a stopped load resumes from its checkpoint, and a rerun over
-files already read adds nothing.
+Running the stream over the file in line order gives exactly the batch fact table,
+whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tableworks.functions.dates import leading_ymd_date
-from tableworks.plans.sales import MONEY
+from tableworks.plans.sales import append_sales
 from tableworks.sources.tables import SCHEMAS
-from tableworks.streaming.common import file_stream, run_available
-
-_LABELED = ("line_no BIGINT, sale_id BIGINT, sale_date DATE, product_id BIGINT, customer_id BIGINT, "
-            "quantity INT, amount DOUBLE, reject_reason STRING")
-
-
-def _judge_repeats(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(rows), ignore_index=True).sort_values("line_no", kind="stable")
-    loaded = state.exists
-    reasons = []
-    for reason in batch["reject_reason"].tolist():
-        if reason is not None and not (isinstance(reason, float) and pd.isna(reason)):
-            reasons.append(reason)
-        elif loaded:
-            reasons.append("duplicate")
-        else:
-            reasons.append(None)
-            loaded = True
-    if loaded and not state.exists:
-        state.update((True,))
-    batch["reject_reason"] = pd.Series(reasons, dtype=object, index=batch.index)
-    yield batch
-
-
-def label_sales_stream(rows: DataFrame) -> DataFrame:
-    """Label streaming sale rows: NULL ``reject_reason`` loads; reasons as in the batch load."""
-    parsed = rows.select(
-        "line_no", "sale_id", leading_ymd_date("sale_date").alias("sale_date"), "product_id",
-        "customer_id", "quantity", "amount",
-    ).withColumn(
-        "reject_reason",
-        F.when(F.col("product_id").isNull() | F.col("quantity").isNull() | F.col("amount").isNull(),
-               F.lit("missing_field"))
-        .when(F.col("sale_date").isNull(), F.lit("bad_date")))
-    return parsed.groupBy("sale_id").applyInPandasWithState(
-        _judge_repeats, _LABELED, "loaded BOOLEAN", "append", GroupStateTimeout.NoTimeout)
-
-
-def load_sales_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = 1,
-                      wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Run (or resume) the streaming fact load of ``source`` into ``out`` until caught up."""
-    rows = file_stream(spark, source, SCHEMAS["sale_csv"], files_per_batch)
-    labeled = label_sales_stream(rows).withColumn(
-        "outcome", F.when(F.col("reject_reason").isNull(), F.lit("fact")).otherwise(F.lit("reject")))
-    return run_available(labeled, f"{out}/labeled", f"{out}/_checkpoint", partition_by=["outcome"],
-                         wait=wait, state_partitions=state_partitions)
-
-
-def _labeled(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(_LABELED + ", outcome STRING").parquet(f"{out}/labeled")
-
+from tableworks.streaming.common import file_stream
 
-def stream_facts(spark: SparkSession, out: str) -> DataFrame:
-    """The fact table written by the stream."""
-    return _labeled(spark, out).where(F.col("outcome") == "fact").select(
-        "sale_id", "sale_date", "product_id", "customer_id", "quantity",
-        F.col("amount").cast(MONEY).alias("amount"))
 
+def load_sales_stream(spark: SparkSession, source: str, warehouse: str, files_per_batch: int | None = None,
+                      wait: bool = True) -> StreamingQuery:
+    """Run (or resume) the streaming fact load of ``source`` into ``warehouse`` until caught up."""
+    def load(rows: DataFrame, number: int) -> None:
+        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")  # off in a stream's own session
+        append_sales(rows, warehouse, f"batch {number}")
 
-def stream_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return _labeled(spark, out).where(F.col("outcome") == "reject").select(
-        "line_no", "sale_id", "reject_reason")
+    query = (file_stream(spark, source, SCHEMAS["sale_csv"], files_per_batch).writeStream.foreachBatch(load)
+             .option("checkpointLocation", f"{warehouse}/_checkpoint").trigger(availableNow=True).start())
+    if wait:
+        query.awaitTermination()
+    return query

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tableworks.plans import ledger, sales, search
+from tableworks.plans import catalog, ledger, sales, search
 from tableworks.sources.tables import read_table
 
 
@@ -36,3 +36,8 @@ def test_word_search_filters_text_before_stemming(spark, small):
     plan = _plan(search.search_notes(notes, read_table(spark, small, "students"), ["информатик"]))
     python_at = plan.find("ArrowEvalPython")
     assert python_at > 0 and "Contains" in plan[python_at:], "the text pre-filter sits below the UDF"
+
+
+def test_counting_laptops_sorts_nothing(spark, small):
+    plan = _plan(catalog.count_large_laptops_job(spark, small))
+    assert "rangepartitioning" not in plan and "ExistingRDD" not in plan and "Sort" not in plan

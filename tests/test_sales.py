@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tableworks.plans import sales
-from tableworks.sources.tables import read_table
+from tableworks.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -76,10 +76,46 @@ def test_small_fixture(spark):
 
 def test_rerun_leaves_warehouse_unchanged(spark, small, scratch):
     p, c, s = (read_table(spark, small, n) for n in ("product_csv", "customer_csv", "sale_csv"))
-    first = sales.load_warehouse(p, c, s, f"{scratch}/one")
-    again = sales.load_warehouse(p, c, s, f"{scratch}/two", existing=first)
-    for name in ("products_dim", "customers_dim", "sales_fact"):
-        assert sorted(map(tuple, first[name].collect()), key=repr) == sorted(
-            map(tuple, again[name].collect()), key=repr)
-    assert again["sale_rejects"].where("reject_reason = 'duplicate'").count() >= \
-        first["sales_fact"].count()
+    names = ("products_dim", "customers_dim", "sales_fact")
+
+    def load():
+        tables = sales.load_warehouse(p, c, s, scratch)
+        return tables["sale_rejects"], {n: sorted(map(tuple, tables[n].collect()), key=repr) for n in names}
+
+    rejects, first = load()
+    assert rejects.where("reject_reason <> 'duplicate'").count() > 0
+    rejects, again = load()
+    assert again == first
+    assert rejects.where("reject_reason = 'duplicate'").count() >= len(first["sales_fact"])
+
+
+def test_load_into_existing_warehouse_adds_only_new_rows(spark, scratch):
+    products = "product_id BIGINT, name STRING, category STRING, price DOUBLE, line_no BIGINT"
+    customers = "customer_id BIGINT, name STRING, region STRING, line_no BIGINT"
+
+    def load(product_rows, customer_rows, sale_rows):
+        tables = sales.load_warehouse(
+            spark.createDataFrame(product_rows, products), spark.createDataFrame(customer_rows, customers),
+            spark.createDataFrame(sale_rows, SCHEMAS["sale_csv"]), scratch)
+        return {name: table.collect() for name, table in tables.items()}
+
+    def sale(sale_id, amount, line_no):
+        return {"sale_id": sale_id, "sale_date": "2024-01-05", "product_id": 1, "customer_id": 1, "quantity": 1,
+                "amount": amount, "line_no": line_no}
+
+    load([(1, "Kettle", "Home", 25.5, 1), (None, "No id", "Home", 1.0, 2)], [(1, "Ann", "North", 1)],
+         [sale(1, 5.0, 1), sale(None, 6.0, 2)])
+    now = load([(1, "Renamed", "Tech", 1.0, 1), (2, "Cable", "Tech", 4.0, 2), (None, "No id", "Home", 1.0, 3)],
+               [(1, "Ann", "South", 1)], [sale(1, 9.0, 1), sale(2, 7.0, 2), sale(None, 6.0, 3)])
+    assert {r.product_id: r.name for r in now["products_dim"]} == {1: "Kettle", 2: "Cable", None: "No id"}
+    assert len(now["products_dim"]) == 3
+    assert [r.region for r in now["customers_dim"]] == ["North"]
+    assert sorted((r.sale_id or 0, float(r.amount)) for r in now["sales_fact"]) == [(0, 6.0), (1, 5.0), (2, 7.0)]
+    assert sorted(r.line_no for r in now["sale_rejects"]) == [1, 3]
+
+
+def test_stored_portion_is_not_stored_again(spark, small, scratch):
+    rows = read_table(spark, small, "sale_csv")
+    for _ in range(2):
+        sales.append_sales(rows, scratch, "monday")
+    assert sales.stored_facts(spark, scratch).count() + sales.stored_rejects(spark, scratch).count() == rows.count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from tableworks.plans import ledger
+from tableworks.plans import ledger, sales
 from tableworks.streaming import attendance as live_attendance
 from tableworks.streaming import ledger as live_ledger
 from tableworks.streaming import sales as live_sales
@@ -51,14 +51,14 @@ def test_sales_stream_refuses_repeats_across_batches(spark, scratch):
     src, out = f"{scratch}/sales", f"{scratch}/load"
     _arrive(spark, [(1, "2024-01-01", 1, 1, 1, 1.0, 1), (2, "bad", 1, 1, 1, 1.0, 2),
                     (1, "2024-01-02", 1, 1, 1, 9.0, 3)], SALES, src)
-    live_sales.load_sales_stream(spark, src, out, state_partitions=2)
+    live_sales.load_sales_stream(spark, src, out)
     _arrive(spark, [(1, "2024-01-03", 1, 1, 1, 5.0, 4), (2, "2024-01-04", 1, 1, 1, 2.0, 5),
                     (3, "2024-01-05", None, 1, 1, 2.0, 6)], SALES, src)
-    live_sales.load_sales_stream(spark, src, out, state_partitions=2)
-    live_sales.load_sales_stream(spark, src, out, state_partitions=2)
-    facts = {r.sale_id: float(r.amount) for r in live_sales.stream_facts(spark, out).collect()}
+    live_sales.load_sales_stream(spark, src, out)
+    live_sales.load_sales_stream(spark, src, out)
+    facts = {r.sale_id: float(r.amount) for r in sales.stored_facts(spark, out).collect()}
     assert facts == {1: 1.0, 2: 2.0}
-    rejects = {r.line_no: r.reject_reason for r in live_sales.stream_rejects(spark, out).collect()}
+    rejects = {r.line_no: r.reject_reason for r in sales.stored_rejects(spark, out).collect()}
     assert rejects == {2: "bad_date", 3: "duplicate", 4: "duplicate", 6: "missing_field"}
 
 
@@ -71,10 +71,10 @@ def test_attendance_stream_keeps_highest_fix_and_one_insert(spark, scratch):
                                   "attendance_id BIGINT, student_id BIGINT, date_attended DATE, status STRING")
     src, out = f"{scratch}/fixes", f"{scratch}/state"
     _arrive(spark, [(7, 5, d1, "present", T0), (3, 6, d2, "late", T0), (4, 6, d2, "Present", T0)], FIXES, src)
-    live_attendance.apply_fixes_stream(spark, src, out, state_partitions=2)
+    live_attendance.apply_fixes_stream(spark, src, out)
     _arrive(spark, [(2, 5, d1, "absent", T0.replace(day=2)),      # lower id arriving later: ignored
                     (9, 6, d2, "absent", T0.replace(day=2))], FIXES, src)
-    live_attendance.apply_fixes_stream(spark, src, out, state_partitions=2)
+    live_attendance.apply_fixes_stream(spark, src, out)
     rows = sorted(tuple(r) for r in live_attendance.current_attendance(spark, start, out).collect())
     assert rows == [(10, 5, d1, "present"), (11, 5, d1, "present"), (14, 6, d2, "absent")]
     assert [r.fix_id for r in live_attendance.refused_fixes(spark, out).collect()] == [4]
