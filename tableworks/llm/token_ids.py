@@ -78,9 +78,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._width = width
+        self._code = "HI"[width == 4]
         self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
         self._letters = _byte_letters()
+        small = string.ascii_lowercase
+        self._keeps_small = not self._normalizer or self._normalizer.normalize_str(small) == small
         #: What a word's piece starts with when a space stands before the word.
         self._before = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
         self._parts = Recent(self._part, most_parts)
@@ -90,19 +92,22 @@ class TextEncoder:
         return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _bytes(self, ids: list[int]) -> bytes:
-        return array("HI"[self._width == 4], ids).tobytes()
+        return array(self._code, ids).tobytes()
 
     def _part(self, part: str) -> bytes:
         """The ids of a space and a part. A word of letters is one piece and goes straight to the merges."""
-        word, marks = without_marks(part)
-        if marks:
-            return self._parts[word] + self._marks[marks]
         if part.isalpha():
+            if self._keeps_small and part.isascii() and part.islower():
+                return self._merged(part)  # already normal, and each letter stands for its own byte
             plain = self._normalizer.normalize_str(part) if self._normalizer else part
             if plain.isalpha():
-                piece = self._before + plain.encode().decode("latin-1").translate(self._letters)
-                return self._bytes([token.id for token in self._model.tokenize(piece)])
-        return self.by_library(" " + part)
+                return self._merged(plain.encode().decode("latin-1").translate(self._letters))
+            return self.by_library(" " + part)
+        word, marks = without_marks(part)
+        return self._parts[word] + self._marks[marks] if marks else self.by_library(" " + part)
+
+    def _merged(self, letters: str) -> bytes:
+        return self._bytes([token.id for token in self._model.tokenize(self._before + letters)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text counts as empty."""
