@@ -7,10 +7,11 @@
    bits that agree by chance, estimates the similarity and drops unlikely candidates.
 3. Candidates that remain are confirmed on the full sets of both texts.
 
-A band's group isn't paired with itself at once. First, each member is compared with
-one hub of its group, in a few rounds with another hub each, which joins large groups of
-copies by few links per member. Then only members of different components are compared.
-So the components are those of all links, though pairs inside a component are left out.
+A band's group isn't paired with itself. First, each member is compared with the hub of
+its group, the member that shares most bands with others. That joins a large group of
+copies by one link per member. Links between the components that remain are found from how members
+differ from their hub (see ``_by_differences``). So the components are those of all
+links, though pairs inside a component are left out.
 """
 
 from __future__ import annotations
@@ -51,11 +52,6 @@ class NearDuplicateRule:
     bands: int = 44
     band_size: int = 6
     slack: float = 0.15
-    hub_rounds: int = 3
-    #: Minima of which candidates keep one bit each, for a closer estimate before members are compared.
-    #: Its standard error at 0.8 is 0.013, so ``close_slack`` too loses a true link a few times in a million.
-    close_minima: int = 2048
-    close_slack: float = 0.06
     seed: int = 7
 
 
@@ -82,12 +78,16 @@ class ShingleSets:
         return np.unique(mixed)
 
 
+def _set_key(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 class MinHasher:
     """Band keys and packed low bits of a set's minima."""
 
-    def __init__(self, rule: NearDuplicateRule, count: int | None = None):
+    def __init__(self, rule: NearDuplicateRule):
         self._rule = rule
-        self._count = count or rule.bands * rule.band_size
+        self._count = rule.bands * rule.band_size
         random = np.random.default_rng(rule.seed)
         self._factors = random.integers(1, 1 << 63, self._count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self._added = random.integers(0, 1 << 63, self._count, dtype=np.uint64)
@@ -109,11 +109,11 @@ class MinHasher:
             key ^= key >> np.uint64(29)
         return key.view(np.int64)
 
-    def packed(self, minima: np.ndarray, bits: int = _BITS) -> np.ndarray:
+    def packed(self, minima: np.ndarray) -> np.ndarray:
         """Low bits of the minima, as many to an integer as it holds."""
-        low, lanes = (minima >> np.uint64(40)) & np.uint64((1 << bits) - 1), 64 // bits
-        low = np.pad(low, (0, -len(low) % lanes)).reshape(-1, lanes)
-        shifts = np.arange(lanes, dtype=np.uint64) * np.uint64(bits)
+        low = (minima >> np.uint64(40)) & np.uint64((1 << _BITS) - 1)
+        low = np.pad(low, (0, -len(low) % _LANES)).reshape(-1, _LANES)
+        shifts = np.arange(_LANES, dtype=np.uint64) * np.uint64(_BITS)
         return np.bitwise_or.reduce(low << shifts, axis=1).view(np.int64)
 
 
@@ -131,7 +131,7 @@ def sketch(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
             if not len(shingles):
                 return key, 0, None, None, None
             minima = hasher.minima(shingles)
-            return (key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
+            return (key, len(shingles), _set_key(shingles),
                     hasher.bands(minima), hasher.packed(minima))
 
         return batches_of((one(*row) for row in rows(batches)), _SKETCHES)
@@ -151,92 +151,101 @@ def _estimate(a: str, b: str, rule: NearDuplicateRule) -> Column:
     return (1 - different / count - chance) / (1 - chance)
 
 
-def _close_estimate(a: str, b: str, rule: NearDuplicateRule) -> Column:
-    """Similarity from one bit per minimum, of which half agree by chance."""
-    different = reduce(Column.__add__, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
-                                        for i in range(-(-rule.close_minima // 64))))
-    return 1 - 2 * different / rule.close_minima
-
-
 def _sets(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The full shingle set of each node's text, and one bit of each of many minima."""
-    schema = pa.schema([("node", pa.binary()), ("shingles", pa.list_(pa.int64())),
-                        ("close_bits", pa.list_(pa.int64()))])
+    """The full shingle set of each node's text."""
+    schema = pa.schema([("node", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, hasher = ShingleSets(rule.words), MinHasher(rule, rule.close_minima)
+        sets = ShingleSets(rule.words)
         found = ((node, sets.of(text)) for node, text in rows(batches))
-        return batches_of(((node, own.view(np.int64), hasher.packed(hasher.minima(own), 1)) for node, own in found),
-                          schema, 128)
+        # Another row with the same id may have another text.
+        return batches_of(((node, own.view(np.int64)) for node, own in found if _set_key(own) == node), schema, 128)
 
-    return docs.mapInArrow(task, "node binary, shingles array<long>, close_bits array<long>")
+    return docs.mapInArrow(task, "node binary, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
-    sets = sets.select("node", "shingles")
     both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
     return both.where(100 * F.col("shared") >= rule.percent * union).select("a", "b")
 
 
-def _likely(rule: NearDuplicateRule) -> Column:
-    return _estimate("bits_a", "bits_b", rule) >= rule.percent / 100 - rule.slack
-
-
-def _open_bands(keys: DataFrame, names: DataFrame | None) -> DataFrame:
-    """Nodes with their components, in the band groups that hold several components."""
-    if names is None:
-        return keys.withColumn("component", F.col("node"))
-    named = keys.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return named.join(mixed.select("band"), "band")
-
-
-def _by_hubs(keys: DataFrame, nodes: DataFrame, turn: int, rule: NearDuplicateRule) -> DataFrame:
-    """Likely pairs of each band group's hub and the members of other components."""
-    hubs = keys.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("hub"))
-    pairs = keys.join(hubs, "band").where("component <> hub.component").select(
-        F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+def _by_hubs(keys: DataFrame, nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Likely pairs of a node and a hub of one of its groups."""
+    pairs = keys.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     bits = nodes.select("node", "bits")
     return (pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-            .where(_likely(rule)).select("a", "b"))
+            .where(_estimate("bits_a", "bits_b", rule) >= rule.percent / 100 - rule.slack).select("a", "b"))
 
 
-def _by_members(keys: DataFrame, nodes: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Likely pairs of band group members that belong to different components.
+def _differences(keys: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame:
+    """How members differ from their hub, for hubs with members of several components.
 
-    A pair that shares several bands comes from the first of them only.
+    ``differing`` has the shingles that only one of member and hub holds.
+    """
+    members = keys.where("node <> hub").select("hub", "node").distinct().join(names, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    mixed = members.groupBy("hub").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return (members.join(mixed.select("hub"), "hub").join(sets, "node").join(sets.toDF("hub", "of_hub"), "hub")
+            .select("hub", "node", "component", F.size("shingles").alias("size"), F.size("of_hub").alias("hub_size"),
+                    F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles"))
+                    .alias("differing")))
+
+
+def _by_differences(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """All links between members of a hub that belong to different components.
+
+    Let d be the number of shingles in which a member differs from the hub, s the size of its
+    set, and c the number of differing shingles that two members have in common. The two differ from each
+    other in d1 + d2 - 2c shingles, and are linked if (100 + percent) times that is at most
+    (100 - percent) * (s1 + s2). One of them, the far one, isn't linked with the hub, or they would
+    be in one component. This gives each member a least c for any link, at least 1 and about d / 2 for the
+    partner of a far one. So a link shows among the rarest differing shingles of both, all but the
+    last c - 1, and only members that meet there are compared, on all differing shingles.
     """
-    sides = (keys.select("band", "node", "component").join(nodes.select("node", "bits", "bands"), "node")
-             .join(sets.select("node", "close_bits"), "node")
-             .select("band", "node", "component", "bits", "bands", "close_bits"))
-    a = sides.toDF("band", "a", "of_a", "bits_a", "bands_a", "close_a")
-    b = sides.toDF("band_b", "b", "of_b", "bits_b", "bands_b", "close_b")
-    apart = (F.col("band") == F.col("band_b")) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
-    close = _close_estimate("close_a", "close_b", rule) >= rule.percent / 100 - rule.close_slack
-    first = F.get(F.array_intersect("bands_a", "bands_b"), 0) == F.col("band")
-    # The cheap test comes first; the others run only for the pairs that pass it.
-    return a.join(b, apart & F.when(_likely(rule), F.when(close, first))).select("a", "b")
+    apart, alike = 100 + rule.percent, 100 - rule.percent
+    each = members.select("hub", "node", "component", "size", "hub_size", F.size("differing").alias("d"),
+                          F.explode("differing").alias("shingle"))
+    # Shingles of one component only can't be common to two; they count as the rarest.
+    common = each.groupBy("hub", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    met = (each.join(common.select("hub", "shingle", "n"), ["hub", "shingle"])
+           .groupBy("hub", "node", "component", "size", "hub_size", "d")
+           .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+           .withColumn("common", F.col("common.shingle"))
+           .withColumn("excess", apart * F.col("d") - alike * F.col("size")))
+    met = stored(met, "common-differences")
+    hub_excess = alike * F.col("hub_size")
+
+    def side(least: Column, name: str) -> DataFrame:
+        rarest = F.slice("common", 1, F.greatest(F.size("common") - least.cast("int") + 1, F.lit(0)))
+        return met.select("hub", F.explode(rarest).alias("shingle"), *(
+            F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "common", "excess", "hub_size")))
+
+    far = side(F.ceil((F.col("excess") - hub_excess) / (2 * apart)), "a").where("excess_a > %d * hub_size_a" % alike)
+    other = side(F.floor((F.col("excess") + hub_excess) / (2 * apart)) + 1, "b")
+    linked = F.col("excess_a") + F.col("excess_b") <= 2 * apart * F.size(F.array_intersect("common_a", "common_b"))
+    return far.join(other, ["hub", "shingle"]).where(F.when(F.col("component_a") != F.col("component_b"), linked)).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _components(nodes: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The component of every linked node."""
     every = nodes.select("node", F.explode("bands").alias("band"))
-    shared = every.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    keys = stored(every.join(shared, "band").select("node", "band"), "shared-bands")
-    candidates = nodes.select("node", "doc_id").join(keys.select("node").distinct(), "node")
+    shared = every.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = stored(every.join(shared, "band"), "shared-bands")
+    central = keys.groupBy("node").agg(F.sum("n").alias("met"))
+    hubs = keys.join(central, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("hub"))
+    keys = stored(keys.join(hubs, "band").select("node", F.col("hub.node").alias("hub")).distinct(), "hubs")
+    candidates = nodes.select("node", "doc_id").join(central.select("node"), "node")
     sets = stored(_sets(docs.join(candidates, "doc_id").select("node", "text"), rule), "shingle-sets")
-    links = names = None
-    for turn in range(rule.hub_rounds + 1):
-        groups = _open_bands(keys, names)
-        pairs = _by_hubs(groups, nodes, turn, rule) if turn < rule.hub_rounds else _by_members(
-            groups, nodes, sets, rule)
-        found = stored(_confirmed(pairs, sets, rule), "links")
-        links = found if links is None else links.union(found)
-        names = connected_components(links)
-    return names
+    links = stored(_confirmed(_by_hubs(keys, nodes, rule), sets, rule), "hub-links")
+    names = connected_components(links)
+    members = stored(_differences(keys, names, sets), "differences")
+    more = stored(_by_differences(members, rule), "member-links")
+    return connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(),

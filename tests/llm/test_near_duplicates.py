@@ -55,6 +55,26 @@ def test_classes_equal_those_of_all_pairs(spark, size):
     assert all(row.kept == (key == row.component_id) for key, row in rows.items())
 
 
+def test_far_members_of_a_large_group_keep_their_links(spark):
+    """Copies of one text whose edits come from few choices, so some are linked with each other only."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    edits = [(place, f"n{place}") for place in range(0, 120, 4)]
+    texts = [" ".join(base)]
+    for _ in range(250):
+        copy = list(base)
+        for place, word in rng.sample(edits, rng.randint(1, 18)):
+            copy[place] = word
+        texts.append(" ".join(copy))
+    docs = list(enumerate(texts))
+    expected = classes(docs, 2)
+    hub, sets = shingles(texts[0], 2), [shingles(text, 2) for text in texts]
+    assert any(expected[key] == 0 and 100 * len(own & hub) < 80 * len(own | hub) for key, own in enumerate(sets))
+    assert len(set(expected.values())) > 1
+    found = nd.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), nd.NearDuplicateRule(words=2))
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = nd.near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
