@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the tokens of all documents into sequences of at most 2048 with hardly any padding."""
-    return packing.packed_documents(docs)
+    return packing.pack_for_training(docs)
 
 
 STAGES = [

@@ -201,13 +201,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: Lim
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(task, _PIECES_DDL)
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """Pack documents for training and give each piece's place and a checksum of its ids."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-        "offset", "loss_tokens")
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of at most 2048 tokens; each piece has its place and its ids."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents of a folder into sequences of at most 2048 tokens."""
-    return packed_documents(read_documents(spark, folder))
+    """Pack all documents of a folder, and give each piece's place and a checksum of its ids."""
+    return pack_for_training(read_documents(spark, folder)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        "offset", "loss_tokens")

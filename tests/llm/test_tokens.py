@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tableworks.llm import packing, token_counts, token_files
 from tableworks.llm.corpus import tokenizer_path
 from tableworks.llm.token_ids import TextEncoder
@@ -69,6 +70,13 @@ def test_packing_holds_every_id_once_and_pads_little(odd_docs, odd_rows, no_docs
     assert packing.pack_documents(no_docs, tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_pipeline_returns_the_packed_ids(spark):
+    texts = ["some words to pack", "and a few more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in corpus_pipeline.pack(spark, docs, "").collect()}
+    assert packed == {at: [*ids, 1] for at, ids in enumerate(ids_of("word_bpe_49k.json", texts))}
+
+
 def test_packing_keeps_all_three_limits():
     rng = np.random.default_rng(3)
     limits = packing.Limits(tokens=100, segments=4, loss_tokens=40, shortest_piece=3, window=16)
