@@ -2,9 +2,10 @@
 
 A worklist starts with the text itself. Every layer is scanned for secrets and for
 encoded runs: URL escapes, Unicode escapes and base64, whose bytes may be compressed.
-Each run that decodes to text joins the worklist as a layer of its own, unless the same
-text was seen before, until nothing new is found. A secret in an inner layer is
-reported at the place of its characters, or of its whole run, in the original text.
+Each run that decodes to text joins the worklist as a layer of its own, until nothing new
+is found. Equal layers are scanned once, but all their places are kept. A secret in an
+inner layer is reported at every place of its characters, or of its whole run, in the
+original text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import base64
 import binascii
 import re
 import zlib
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -103,31 +103,41 @@ def _without_escapes(text: str) -> tuple[str, list[int], list[int]] | None:
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The openly written secrets of a text, and those that only its inner layers show."""
-    seen = {text}
-    place: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end)
-    work, plain, hidden = deque([(text, place)]), [], set()
-    while work:
-        layer, place = work.popleft()
+    layers, numbers = [text], {text: 0}
+    #: For each layer, the layers that hold it, and how its places map to theirs.
+    outer: list[list[tuple[int, Callable[[int, int], tuple[int, int]]]]] = [[]]
+    found: list[set[Span]] = []
+    plain: list[Span] = []
+    for at, layer in enumerate(layers):  # grows while it is read
         data = layer.encode(errors="replace")
-        found = plain_secrets(layer, data)
-        if layer is text:
-            plain = found
-        else:
-            hidden |= {(kind, *place(start, end)) for kind, start, end in found}
+        spans = plain_secrets(layer, data)
+        if at == 0:
+            plain = spans
+        found.append(set(spans))
         inner = []
         if ("%" in layer or "\\" in layer) and (decoded := _without_escapes(layer)):
             resolved, starts, ends = decoded
-            inner.append((resolved, lambda s, e, p=place, a=starts, b=ends: p(a[s], b[e - 1])))
+            inner.append((resolved, lambda s, e, a=starts, b=ends: (a[s], b[e - 1])))
         if b"0" * _SHORTEST_BASE64 in data.translate(_TO_BASE64):
             for m in _BASE64.finditer(layer):
                 if decoded := _base64_text(m[0]):
-                    inner.append((decoded, lambda s, e, p=place, at=m.span(): p(*at)))
+                    inner.append((decoded, lambda s, e, at=m.span(): at))
         for new, where in inner:
-            if new not in seen:
-                seen.add(new)
-                work.append((new, where))
+            if new not in numbers:
+                numbers[new] = len(layers)
+                layers.append(new)
+                outer.append([])
+            outer[numbers[new]].append((at, where))
+    work = [(at, span) for at, spans in enumerate(found) for span in spans]
+    while work:
+        at, (kind, start, end) = work.pop()
+        for holder, where in outer[at]:
+            span = (kind, *where(start, end))
+            if span not in found[holder]:
+                found[holder].add(span)
+                work.append((holder, span))
     covered = [(start, end) for _, start, end in plain]
-    return plain, [s for s in hidden if not any(a <= s[1] and s[2] <= b for a, b in covered)]
+    return plain, [s for s in found[0].difference(plain) if not any(a <= s[1] and s[2] <= b for a, b in covered)]
 
 
 def _listed(spans: list[Span]) -> str:
