@@ -2,6 +2,7 @@
 
 A worklist starts with the text itself. Every layer is scanned for secrets and for
 encoded runs: URL escapes, Unicode escapes and base64, whose bytes may be compressed.
+Base64 that is wrapped into lines is decoded as one run, besides its single lines.
 Each run that decodes to text joins the worklist as a layer of its own, until nothing new
 is found. Equal layers are scanned once, but all their places are kept. A secret in an
 inner layer is reported at every place of its characters, or of its whole run, in the
@@ -34,6 +35,8 @@ _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}
 #: The shortest secret has 14 characters (``token=`` and 8 more), which base64 writes as 19.
 _SHORTEST_BASE64 = 19
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)++={0,2}")
 
 _TO_HEX = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _TO_BASE64 = bytes(48 if b < 128 and (chr(b).isalnum() or chr(b) in "+/_-") else 32 for b in range(256))
@@ -83,6 +86,30 @@ def _base64_text(run: str) -> str | None:
     return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
 
 
+def _wrapped_base64(layer: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Texts that base64 over several lines decodes to, and where they stand.
+
+    The lines of a run are equally long, but for the last one and for the first, which may follow other
+    text. A word on the line before or after can look like one of them, so the run is also tried without it.
+    """
+    for block in _LINES.finditer(layer):
+        lines = [m.span() for m in _LINE.finditer(layer, *block.span())]
+        sizes = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines) - 1:
+            width, last = max(sizes[first:first + 2]), first + 1
+            while last + 1 < len(lines) and sizes[last] == width and sizes[last + 1] <= width:
+                last += 1
+            after = last
+            for a, b in ((first, last), (first, last - 1), (first + 1, last), (first + 1, last - 1)):
+                run = "".join(layer[start:end] for start, end in lines[a:b + 1])
+                if a < b and len(run) >= _SHORTEST_BASE64 and (text := _base64_text(run)):
+                    yield text, (lines[a][0], lines[b][1])
+                    after = b + 1
+                    break
+            first = after
+
+
 def _without_escapes(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text with its escapes resolved, and where each character starts and ends in ``text``."""
     parts, starts, ends, last = [], [], [], 0
@@ -122,6 +149,8 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             for m in _BASE64.finditer(layer):
                 if decoded := _base64_text(m[0]):
                     inner.append((decoded, lambda s, e, at=m.span(): at))
+        if b"\n" in data and b"0" * _SHORTEST_BASE64 in data.translate(_TO_BASE64, b"\r\n"):
+            inner += [(decoded, lambda s, e, at=span: at) for decoded, span in _wrapped_base64(layer)]
         for new, where in inner:
             if new not in numbers:
                 numbers[new] = len(layers)
