@@ -2,23 +2,27 @@
 
 Two rules of thumb come first: a text needs some words, and not most of them may sit in
 phrases that repeat. Then two histograms of the text, of its character classes and of
-its language's common words, are compared with references counted over the whole corpus.
+its language's common words, are compared with references counted over all texts of that
+language. Every language has its own; one with too few texts to tell has none, and its
+texts, like those without a language, are judged by the rules of thumb alone.
 The measure is the Jensen-Shannon distance, 0 for equal and 1 for disjoint histograms.
 Short texts have rough histograms, so the distances count only from a minimum length.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableworks.llm.corpus import batches_of, read_documents, rows
+from tableworks.llm.corpus import batches_of, read_documents, rows, stored
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\f"
@@ -52,8 +56,8 @@ class QualityRule:
     word_distance: float = 0.45
     min_chars: int = 200
     min_words: int = 100
-    #: A language needs this share of all documents for references of its own.
-    language_share: float = 0.001
+    #: Texts that a language needs for a reference. A few bad ones among fewer would distort it.
+    reference_texts: int = 50
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> float:
@@ -91,51 +95,43 @@ class Reference:
     word_shares: np.ndarray
 
 
-def language_references(docs: DataFrame, rule: QualityRule) -> dict[str | None, Reference]:
-    """References per language, and one under None for all other documents.
-
-    Languages with fewer documents than ``language_share`` use the common one. So there are at
-    most ``1 / language_share`` references, however large the corpus is, and they fit into
-    every task.
-    """
+def language_references(docs: DataFrame, rule: QualityRule) -> DataFrame:
+    """One row per language with enough texts: ``lang`` and its ``_reference`` as JSON."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("chars", pa.list_(pa.float64()))])
-        sums: dict[str | None, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}
         counts: Counter = Counter()
         for lang, text in rows(batches):
-            if text:
-                found = char_histogram(text.encode())
-                sums[lang] = sums.get(lang, 0) + found / found.sum()
-                counts[lang] += 1
+            found = char_histogram(text.encode())
+            sums[lang] = sums.get(lang, 0) + found / found.sum()
+            counts[lang] += 1
         return batches_of(((lang, counts[lang], chars) for lang, chars in sums.items()), schema)
 
-    texts = docs.select("lang", "text")
-    shares = texts.mapInArrow(task, "lang string, n long, chars array<double>")
-    total = shares.agg(F.sum("n")).first()[0] or 0
-    large = [row.lang for row in shares.groupBy("lang").agg(F.sum("n").alias("n"))
-             .where(F.col("lang").isNotNull() & (F.col("n") >= rule.language_share * total)).collect()]
-    own = F.when(F.col("lang").isin(large), F.col("lang"))
-    chars = {row[0]: np.array(row[1:]) for row in shares.groupBy(own).agg(
-        *(F.sum(F.col("chars")[at]) for at in range(_CLASSES.shape[1]))).collect()}
+    texts = docs.select("lang", "text").where("lang is not null and text <> ''")
+    chars = (texts.mapInArrow(task, "lang string, n long, chars array<double>").groupBy("lang")
+             .agg(F.sum("n").alias("n"), F.array(*(F.sum(F.col("chars")[at]) for at in range(_CLASSES.shape[1]))).alias("chars"))
+             .where(F.col("n") >= rule.reference_texts).select("lang", "chars"))
 
     word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")
-    counted = (texts.select(own.alias("lang"), word).where("word <> ''")
+    counted = (texts.select("lang", word).where("word <> ''")
                .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
-    all_words = {row.lang: row.n for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    all_words = counted.groupBy("lang").agg(F.sum("n").alias("n_words"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    common: dict[str | None, list] = {}
-    for row in counted.withColumn("place", F.row_number().over(best)).where(
-            F.col("place") <= rule.common_words).orderBy("lang", "place").collect():
-        common.setdefault(row.lang, []).append((row.word.encode(), row.n))
-    found = {}
-    for lang, histogram in chars.items():
-        top = common.get(lang, [])
-        rest = all_words.get(lang, 0) - sum(n for _, n in top)
-        found[lang] = Reference(histogram, {w: at for at, (w, _) in enumerate(top)},
-                                np.array([*(n for _, n in top), rest], float))
-    if None not in found and found:
-        found[None] = found[max(all_words, key=all_words.get)] if all_words else next(iter(found.values()))
-    return found
+    common = (counted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= rule.common_words)
+              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top")))
+    # A language whose texts hold no word needs no reference: none of them is kept.
+    return stored(chars.join(all_words, "lang").join(common, "lang").select("lang", F.to_json(F.struct(
+        "chars", "n_words", F.col("top.word").alias("words"), F.col("top.n").alias("counts"))).alias("_reference")),
+        "language-references")
+
+
+@lru_cache(maxsize=256)
+def _reference(packed: str | None) -> Reference | None:
+    if packed is None:
+        return None
+    found = json.loads(packed)
+    return Reference(np.array(found["chars"]), {w.encode(): at for at, w in enumerate(found["words"])},
+                     np.array([*found["counts"], found["n_words"] - sum(found["counts"])], float))
 
 
 _VERDICTS = pa.schema([
@@ -173,31 +169,29 @@ def quality_verdicts(docs: DataFrame, rule: QualityRule = QualityRule(), id_col:
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, its two distances (null below the minimum length), verdict.
 
-    A null or empty text has no words and so isn't kept. A null or rare language is
-    compared with the common reference. Null ids and repeated rows stay as they are; other
-    columns are left out.
+    The distances are also null where the language is null or has too few texts for a reference.
+    A null or empty text has no words and so isn't kept. Null ids and repeated rows stay as they
+    are; other columns are left out.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.col(lang_col).alias("lang"))
-    references = language_references(docs, rule)
+    compared = docs.join(language_references(docs, rule), "lang", "left").select("doc_id", "text", "_reference")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(((key, *judge(text, references.get(lang, references.get(None)), rule))
-                           for key, text, lang in rows(batches)), _VERDICTS)
+        return batches_of(((key, *judge(text, _reference(packed), rule)) for key, text, packed in rows(batches)),
+                          _VERDICTS)
 
-    return docs.mapInArrow(task, _VERDICTS_DDL)
+    return compared.mapInArrow(task, _VERDICTS_DDL)
 
 
 def drop_low_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
     """The documents that pass, with all their columns. An empty table stays empty."""
-    references = language_references(docs, rule)
-
     @F.pandas_udf("boolean")
-    def passes(texts, langs):
-        return texts.combine(langs, lambda text, lang: judge(
-            text, references.get(lang, references.get(None)), rule)[-1])
+    def passes(texts, references):
+        return texts.combine(references, lambda text, packed: judge(text, _reference(packed or None), rule)[-1])
 
-    return docs.where(passes(F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit(""))))
+    compared = docs.join(language_references(docs, rule), "lang", "left")
+    return compared.where(passes(F.coalesce("text", F.lit("")), F.coalesce("_reference", F.lit("")))).select(docs.columns)
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
