@@ -5,7 +5,7 @@ these are the seeds. The words before a seed make a context, such as ``call me a
 Contexts and the identifiers they introduce form a graph. In each round a context is
 worth the mean confidence of its identifiers, and an identifier as much as the best
 context that introduces it. Contexts that stay reliable then reveal identifiers that no
-form matches, such as a phone number without a country code.
+form matches, such as a phone number without a country code or ``jane@intranet``.
 """
 
 from __future__ import annotations
@@ -29,8 +29,13 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]{4}|[0-9][0-9.\x20()-]{5}")
-#: Words that may be identifiers: digits, perhaps with letters and separators.
-_IDENTIFIER = re.compile(r"(?<!\S)[^\w\s]*+([\w.@()/-]*[0-9][\w.@()/-]*)")
+#: What may be an identifier: an address, groups of digits with single spaces between them, or a word
+#: with digits, perhaps with letters and separators.
+_IDENTIFIER = re.compile(r"""(?<!\S)[^\w\s]*+(?P<all>
+    (?P<address>\w[\w.+%-]*+(?:@|[(\[]at[)\]])\w[\w.+%-]*)
+    |[0-9][0-9().-]*+(?![\w/@])(?:(?<=[0-9)])\x20\(?[0-9][0-9().-]*+(?![\w/@]))++
+    |[\w.@()/-]*[0-9][\w.@()/-]*)""", re.VERBOSE)
+_AT_SIGNS = ("@", "(at)", "[at]")
 _WORD = re.compile(r"\w+")
 _TO_DIGIT = bytes(48 if 48 <= b < 58 else 32 for b in range(256))
 
@@ -47,7 +52,7 @@ class ContextRule:
     confidence: float = 0.6
     #: Identifiers of no confidence that every context is taken to have besides its own.
     doubt: float = 1.0
-    #: Digits that a word needs to count as an identifier.
+    #: Digits that an identifier needs, unless it is an address.
     fewest_digits: int = 5
 
 
@@ -97,16 +102,24 @@ def _contexts(text: str, start: int) -> list[str]:
     return [" ".join(words[at:]) for at in range(len(words))]
 
 
+def _candidates(text: str, spans: list[Span], rule: ContextRule) -> Iterator[tuple[int, int]]:
+    """Places between the given spans that look like identifiers."""
+    last = 0
+    for seed_start, seed_end in [*sorted((start, end) for _, start, end in spans), (len(text), len(text))]:
+        for m in _IDENTIFIER.finditer(text, last, max(last, seed_start)):
+            start, found = m.start("all"), m["all"]
+            if found.count(")") > found.count("(") and text[start - 1:start] == "(":
+                start -= 1
+            if m["address"] or sum(map(str.isdigit, found)) >= rule.fewest_digits:
+                yield start, m.end() - len(found) + len(found.rstrip("._-/("))
+        last = max(last, seed_end)
+
+
 def mentions(text: str, spans: list[Span], rule: ContextRule) -> list[dict]:
     """Seeds, and other words that look like identifiers, with the contexts before them."""
     found = [(kind, start, end) for kind, start, end in spans]
-    taken = sorted((start, end) for _, start, end in spans)
-    if _DIGITS.search(text):
-        for m in _IDENTIFIER.finditer(text):
-            start, end = m.span(1)
-            end -= len(m[1]) - len(m[1].rstrip("._-/("))
-            if sum(map(str.isdigit, m[1])) >= rule.fewest_digits and not any(a < end and start < b for a, b in taken):
-                found.append((None, start, end))
+    if _DIGITS.search(text) or any(sign in text for sign in _AT_SIGNS):
+        found += [(None, start, end) for start, end in _candidates(text, spans, rule)]
     return [{"kind": kind, "start": start, "end": end, "instance": text[start:end].lower()[:256],
              "contexts": contexts} for kind, start, end in found if (contexts := _contexts(text, start))]
 
@@ -170,8 +183,10 @@ def personal_data(docs: DataFrame, rule: ContextRule = ContextRule(), id_col: st
     scanned = stored(_scan(docs, rule), "personal-data")
     found = scanned.select("doc_id", "text_key", F.explode("mentions").alias("m")).select("doc_id", "text_key", "m.*")
     contexts = reliable_contexts(found, rule).withColumnRenamed("kind", "new_kind")
+    n_digits = F.length(F.regexp_replace("instance", r"\P{Nd}", ""))  # too few for a number: only an address
     revealed = (
         found.where("kind is null").withColumn("context", F.explode("contexts")).join(contexts, "context")
+        .where((F.col("new_kind") == "email") | (n_digits >= rule.fewest_digits))
         .groupBy("doc_id", "text_key", "start", "end").agg(F.min("new_kind").alias("kind"))
         .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("new")))
     revealed = revealed.toDF("of_id", "of_key", "new")
