@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class FingerprintRule:
-    """The band of document frequencies, as shares of all documents, and the number of subsets.
+    """The band of document frequencies, as shares of all documents, and how its terms are divided.
 
     A document has some hundred distinct terms, so at most that many divided by
     ``rarest`` terms can be in so many documents. The lexicon is bounded by this, not by the size of
@@ -30,11 +30,14 @@ class FingerprintRule:
 
     rarest: float = 0.001
     commonest: float = 0.2
-    subsets: int = 128
-    #: A subset holds one in ``2 ** subset_bits`` terms, so about one term of a usual text.
+    #: Each term lies in one of ``2 ** subset_bits`` subsets, so each holds about one term of a usual text.
     subset_bits: int = 8
     bucket_count: int = 1 << 15
 
+    @property
+    def subsets(self) -> int:
+        return 1 << self.subset_bits
+
 
 _DIGITS = 2
 _NONE = "." * _DIGITS
@@ -46,7 +49,8 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _subset(term: Column, rule: FingerprintRule) -> Column:
-    return F.shiftrightunsigned(term, 64 - rule.subset_bits)
+    """The number of a term's subset, from 0; it ascends with the term."""
+    return (F.shiftright(term, 64 - rule.subset_bits) + rule.subsets // 2).cast("int")
 
 
 def terms(text: Column) -> Column:
@@ -65,7 +69,7 @@ def lexicon(docs: DataFrame, rule: FingerprintRule, text_col: str = "text") -> C
     band = (found.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
             .where((F.col("n") >= max(2.0, rule.rarest * total)) & (F.col("n") <= max(2.0, rule.commonest * total))))
     buckets: list[list[int]] = [[] for _ in range(rule.bucket_count)]
-    for row in band.select("term").where(_subset(F.col("term"), rule) < rule.subsets).toLocalIterator():
+    for row in band.select("term").toLocalIterator():
         buckets[row.term % rule.bucket_count].append(row.term)
     return F.from_json(F.lit(json.dumps(buckets)), "array<array<long>>")
 
@@ -80,12 +84,20 @@ def fingerprint(text: Column, known: Column, rule: FingerprintRule) -> Column:
         return F.array_contains(F.get(known, F.pmod(term, F.lit(rule.bucket_count)).cast("int")), term)
 
     def digits(own: Column) -> Column:
-        return F.when(F.size(own) == 0, F.lit(_NONE)).otherwise(
-            F.right(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), F.lit(_DIGITS)))
+        return F.right(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), F.lit(_DIGITS))
 
     def hashes(telling: Column) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(rule.subsets - 1)), lambda at: _once(
-            F.filter(telling, lambda term: _subset(term, rule) == at), digits)), "")
+        """One pass over the sorted terms, in which those of a subset stand together."""
+        def number(at: Column) -> Column:
+            return F.coalesce(_subset(F.get(telling, at), rule), F.lit(-1))
+
+        def joined(starts: Column) -> Column:
+            return F.array_join(F.transform(starts, lambda start, at: F.concat(
+                F.repeat(F.lit(_NONE), number(start) - number(F.get(starts, at - 1)) - 1),
+                digits(F.slice(telling, start + 1, F.coalesce(F.get(starts, at + 1), F.size(telling)) - start)))), "")
+
+        first = F.filter(F.sequence(F.lit(0), F.size(telling) - 1), lambda at: number(at) != number(at - 1))
+        return F.rpad(_once(first, joined), rule.subsets * _DIGITS, ".")
 
     def either(every: Column) -> Column:
         return _once(F.filter(every, is_known), lambda telling: F.when(

@@ -72,3 +72,11 @@ def test_fingerprints_follow_the_edits(spark, odd_docs, no_docs):
     odd = fingerprints.fingerprint_documents(odd_docs).join(odd_docs.select("doc_id", "text"), "doc_id")
     assert odd.groupBy("text").agg(F.countDistinct("fingerprint").alias("n")).where("n > 1 AND text <> ''").isEmpty()
     assert fingerprints.fingerprint_documents(no_docs).count() == 0
+
+
+def test_every_term_of_the_band_counts(spark):
+    """Texts of one telling term each: none is left with a hash of all its terms, and each term has one place."""
+    docs = spark.createDataFrame([(i, f"term{i // 2}") for i in range(200)], "doc_id long, text string")
+    found = [row.fingerprint for row in fingerprints.fingerprint_documents(docs).collect()]
+    assert all(len(f) == 512 and len(f.replace(".", "")) == 2 for f in found)
+    assert len({f.rstrip(".").count(".") // 2 for f in found}) > 60
