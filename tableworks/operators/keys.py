@@ -7,6 +7,7 @@ turns into a partial per-partition limit before the shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,3 +43,16 @@ def append_new_keys(incoming: DataFrame, key: str, path: str) -> DataFrame:
     held = spark.read.schema(incoming.schema).parquet(path).select(F.col(key).alias("_tw_held"))
     incoming.join(held, F.col(key).eqNullSafe(F.col("_tw_held")), "left_anti").write.mode("append").parquet(path)
     return spark.read.schema(incoming.schema).parquet(path)
+
+
+def content_name(*tables: DataFrame) -> str:
+    """A name for the rows of some tables, the same in whatever order and files they lie.
+
+    Each table is read once and gives its number of rows and the sums of two 64-bit hashes per row.
+    """
+    totals = []
+    for table in tables:
+        values = [F.struct(F.col(name).isNull(), name) for name in table.columns]  # hashes skip NULLs
+        sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2))
+        totals.append(tuple(table.agg(F.count(F.lit(1)), *sums).first()))
+    return hashlib.sha256(repr(totals).encode()).hexdigest()

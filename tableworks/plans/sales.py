@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import leading_ymd_date
-from tableworks.operators.keys import append_new_keys, first_per_key
+from tableworks.operators.keys import append_new_keys, content_name, first_per_key
 from tableworks.session import run_folder
 from tableworks.sources.tables import SCHEMAS, read_table
 
@@ -83,9 +83,10 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
     return labeled.select(*sales.columns, "clean_date", reason.alias("reject_reason"))
 
 
-def facts_from_labeled(labeled: DataFrame) -> DataFrame:
-    """Loaded fact rows: date as DATE, amount as money."""
+def facts_from_labeled(labeled: DataFrame, *more: str) -> DataFrame:
+    """Loaded fact rows: date as DATE, amount as money; with further columns of ``labeled`` if named."""
     return labeled.where(F.col("reject_reason").isNull()).select(
+        *more,
         "sale_id", F.col("clean_date").alias("sale_date"), "product_id", "customer_id",
         "quantity", F.col("amount").cast(MONEY).alias("amount"))
 
@@ -163,7 +164,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-_LOADS = "load STRING, attempt STRING"
+_LOADS = "load STRING, attempt STRING, delivery INT"
 _STORED = f"{SCHEMAS['sale_csv']}, clean_date DATE, reject_reason STRING, attempt STRING, outcome STRING"
 
 
@@ -172,21 +173,21 @@ def append_sales(sales: DataFrame, warehouse: str, load: str) -> None:
 
     ``load`` names this portion. A portion that is stored already is left alone, and one
     that broke off doesn't count: rows count only once their attempt is listed in ``loads``.
-    So a job can be stopped at any point and repeated. One load runs at a time.
+    So a job can be stopped at any point and repeated. One load runs at a time. Finished
+    loads are numbered from 1, as the sales' ``delivery``.
     """
     spark = sales.sparkSession
-    spark.createDataFrame([], _LOADS).write.mode("ignore").parquet(f"{warehouse}/loads")
     spark.createDataFrame([], _STORED).write.mode("ignore").partitionBy("attempt", "outcome").parquet(
         f"{warehouse}/sales")
-    if not _finished(spark, warehouse, load).isEmpty():
+    if is_loaded(spark, warehouse, load):
         return
-    attempt = uuid.uuid4().hex
-    labeled = label_sales(sales, stored_facts(spark, warehouse)).withColumn(
+    attempt, before = uuid.uuid4().hex, _finished(spark, warehouse).count()
+    labeled = label_sales(sales, stored_facts(spark, warehouse) if before else None).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), "fact").otherwise("reject"))
     labeled.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt", "outcome").parquet(
         f"{warehouse}/sales")
-    spark.range(1).select(F.lit(load).alias("load"), F.lit(attempt).alias("attempt")).write.mode("append").parquet(
-        f"{warehouse}/loads")
+    spark.range(1).select(F.lit(load).alias("load"), F.lit(attempt).alias("attempt"), F.lit(before + 1).alias("delivery")
+                          ).write.mode("append").parquet(f"{warehouse}/loads")
 
 
 def _finished(spark: SparkSession, warehouse: str, load: str | None = None) -> DataFrame:
@@ -194,9 +195,15 @@ def _finished(spark: SparkSession, warehouse: str, load: str | None = None) -> D
     return loads if load is None else loads.where(F.col("load") == load)
 
 
+def is_loaded(spark: SparkSession, warehouse: str, load: str) -> bool:
+    """Whether the portion of that name is stored whole."""
+    spark.createDataFrame([], _LOADS).write.mode("ignore").parquet(f"{warehouse}/loads")
+    return not _finished(spark, warehouse, load).isEmpty()
+
+
 def _stored_sales(spark: SparkSession, warehouse: str, outcome: str, load: str | None) -> DataFrame:
     rows = spark.read.schema(_STORED).parquet(f"{warehouse}/sales").where(F.col("outcome") == outcome)
-    return rows.join(_finished(spark, warehouse, load), "attempt", "left_semi")
+    return rows.join(_finished(spark, warehouse, load).select("attempt", "delivery"), "attempt")
 
 
 def stored_facts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -204,6 +211,15 @@ def stored_facts(spark: SparkSession, warehouse: str) -> DataFrame:
     return facts_from_labeled(_stored_sales(spark, warehouse, "fact", None))
 
 
+def delivered_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every stored sale with the delivery that brought it, and its product's category and customer's region."""
+    facts = facts_from_labeled(_stored_sales(spark, warehouse, "fact", None), "delivery")
+    products = spark.read.parquet(f"{warehouse}/products_dim").select("product_id", "category")
+    customers = spark.read.parquet(f"{warehouse}/customers_dim").select("customer_id", "region")
+    return facts.join(products, "product_id", "left").join(customers, "customer_id", "left").select(
+        "sale_id", "delivery", "sale_date", "product_id", "customer_id", "quantity", "amount", "category", "region")
+
+
 def stored_rejects(spark: SparkSession, warehouse: str, load: str | None = None) -> DataFrame:
     """Quarantined sale rows with their reasons, of all loads or of one."""
     return rejects_from_labeled(_stored_sales(spark, warehouse, "reject", load))
@@ -212,18 +228,22 @@ def stored_rejects(spark: SparkSession, warehouse: str, load: str | None = None)
 def load_warehouse(products: DataFrame, customers: DataFrame, sales: DataFrame, warehouse: str) -> dict[str, DataFrame]:
     """Load the three extracts into the warehouse at ``warehouse``, a new or an existing one.
 
-    Keys that it holds win, and only new rows are written, so loading the same files
-    again leaves its tables unchanged. Returns ``products_dim``, ``customers_dim`` and
-    ``sales_fact`` as they are now, with this load's ``sale_rejects`` and ``extract_counts``.
+    Keys that it holds win, and only new rows are written. A delivery is known by its content:
+    loading the same rows again, in whatever files, writes nothing at all. Returns ``products_dim``,
+    ``customers_dim`` and ``sales_fact`` as they are now, with this delivery's ``sale_rejects`` and ``extract_counts``.
     """
-    spark, load = sales.sparkSession, uuid.uuid4().hex
-    products_dim = append_new_keys(product_dimension(products), "product_id", f"{warehouse}/products_dim")
-    customers_dim = append_new_keys(customer_dimension(customers), "customer_id", f"{warehouse}/customers_dim")
-    append_sales(sales, warehouse, load)
-    return {"products_dim": products_dim, "customers_dim": customers_dim,
+    spark, load = sales.sparkSession, content_name(products, customers, sales)
+    counts = f"{warehouse}/extract_counts"
+    if not is_loaded(spark, warehouse, load):
+        append_new_keys(product_dimension(products), "product_id", f"{warehouse}/products_dim")
+        append_new_keys(customer_dimension(customers), "customer_id", f"{warehouse}/customers_dim")
+        extract_counts(products, customers, sales).withColumn("load", F.lit(load)).write.mode("append").parquet(counts)
+        append_sales(sales, warehouse, load)
+    return {"products_dim": spark.read.parquet(f"{warehouse}/products_dim"),
+            "customers_dim": spark.read.parquet(f"{warehouse}/customers_dim"),
             "sales_fact": stored_facts(spark, warehouse), "sale_rejects": stored_rejects(spark, warehouse, load),
-            "extract_counts": write_table(extract_counts(products, customers, sales),
-                                          f"{warehouse}/extract_counts/load={load}")}
+            # A load that broke off and was repeated has counted its rows twice.
+            "extract_counts": spark.read.parquet(counts).where(F.col("load") == load).select("file", "rows").distinct()}
 
 
 # ---------------------------------------------------------------------------

@@ -6,6 +6,9 @@ and each row carries ``line_no``, its position in the file. Numbers parse
 strictly (``try_cast``), so a malformed number becomes NULL and the loads
 refuse the row instead of failing the job.
 
+A strict load judges every id and number first. It stores the lines that are well formed as
+typed rows, and the others as they are, each with the first column at fault.
+
 The JDBC helpers write loaded tables to an outside database, skipping keys it
 already holds, and read a query back as a partitioned DataFrame.
 """
@@ -42,6 +45,51 @@ def read_extract_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return lines.select(*cols, (F.col("line_no") - 1).alias("line_no")).where(F.col(fields[0][0]).isNotNull())
 
 
+# Digits with an optional minus, and for decimal numbers a point and more digits.
+_WELL_FORMED = {"bigint": r"\A-?[0-9]+\z", "int": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
+
+
+def judge_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """The typed fields of extract lines, with ``column_name``, the first malformed one of a line.
+
+    ``lines`` has line_no and line. A line splits at every comma and quotes are plain text, so a comma in
+    a name shifts the fields after it; fields beyond the last column are ignored. An id or number is
+    malformed if it is empty, missing, padded, partly numeric or too large for its type.
+    """
+    parts = F.split("line", ",")
+    fields, faults = [], []
+    for at, (name, kind_of_value) in enumerate(EXTRACT_FIELDS[kind]):
+        text = F.get(parts, at)
+        value = text if kind_of_value == "string" else text.try_cast(kind_of_value)
+        fields.append(value.alias(name))
+        if kind_of_value != "string":
+            good = text.rlike(_WELL_FORMED[kind_of_value]) & value.isNotNull()
+            faults.append(F.when(~F.coalesce(good, F.lit(False)), F.lit(name)))
+    return lines.select("line_no", "line", *fields, F.coalesce(*faults, F.lit(None)).alias("column_name"))
+
+
+def load_lines(lines: DataFrame, kind: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the lines of one extract in a new ``folder``, in one pass; returns accepted and refused ones.
+
+    Accepted lines are the typed rows that the warehouse loads. Refused ones keep their text, to be mended.
+    """
+    judged = judge_lines(lines, kind)
+    refused = F.col("column_name").isNotNull()
+    judged = judged.withColumn("line", F.when(refused, F.col("line"))).withColumn(
+        "outcome", F.when(refused, "refused").otherwise("accepted"))
+    judged.write.partitionBy("outcome").parquet(folder)
+    stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
+    names = [name for name, _ in EXTRACT_FIELDS[kind]]
+    return (stored.where("outcome = 'accepted'").select(*names, "line_no"),
+            stored.where("outcome = 'refused'").select("line_no", "column_name", "line"))
+
+
+def load_extract_csv(spark: SparkSession, path: str, kind: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Strictly load a CSV file with a header line, see :func:`load_lines`; blank lines are skipped."""
+    lines = read_lines(spark, path).where((F.col("line_no") > 1) & (F.col("line") != ""))
+    return load_lines(lines.select((F.col("line_no") - 1).alias("line_no"), "line"), kind, folder)
+
+
 def write_database(df: DataFrame, url: str, table: str, key: str,
                    properties: Mapping[str, str], existing_keys: DataFrame | None = None) -> None:
     """Append ``df`` to a database table, skipping rows whose ``key`` it already holds.

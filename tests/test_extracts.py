@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from tableworks.plans import sales
-from tableworks.sources.extracts import read_extract_csv
+from tableworks.sources.extracts import load_extract_csv, read_extract_csv
 
 
 def _write(folder, name, text):
@@ -31,3 +31,20 @@ def test_csv_to_report(spark, scratch):
     report = sales.category_report(sales.sales_facts(sale_rows), sales.product_dimension(products))
     assert [(r.category, r.total_sales, r.cnt) for r in report.collect()] == [
         ("Tech", Decimal("60.000000"), 2), ("Home", Decimal("51.000000"), 1)]
+
+
+def test_malformed_lines_are_refused_with_their_first_fault(spark, scratch):
+    """Made-up lines; the comma in a name moves its category to where the price should stand."""
+    lines = ["1,Kettle,Home,25.5", "2,Pan, large,Home,9.0", "12x,Cup,Home,x", "-3,Rug,,-7", "4,Lamp,Home", "5,Pen,Office, 1.5",
+             ",Cap,Home,1", "6,Bag,Home,1e3", "7,Bed,Home,120.00,more", "99999999999999999999,Big,Home,1", "8,Ink,Home,1.", "",
+             "9,\"Jar\",Home,\u0663"]
+    path = _write(scratch, "products.csv", "id,name,category,price\n" + "\n".join(lines) + "\n")
+    accepted, refused = load_extract_csv(spark, path, "products", f"{scratch}/products")
+    assert sorted(map(tuple, accepted.collect())) == [(-3, "Rug", "", -7.0, 4), (1, "Kettle", "Home", 25.5, 1), (7, "Bed", "Home", 120.0, 9)]
+    faults = {2: "price", 3: "product_id", 5: "price", 6: "price", 7: "product_id", 8: "price", 10: "product_id", 11: "price", 13: "price"}
+    assert {r.line_no: (r.column_name, r.line) for r in refused.collect()} == {
+        line_no: (column, lines[line_no - 1]) for line_no, column in faults.items()}
+    sales_path = _write(scratch, "sales.csv", "header\n1,2024-01-05,1,1,2.0,51\n2,,1,1,2,51\n3,2024-01-05,1,,2,\n")
+    accepted, refused = load_extract_csv(spark, sales_path, "sales", f"{scratch}/sales")
+    assert [r.sale_id for r in accepted.collect()] == [2]
+    assert sorted((r.line_no, r.column_name) for r in refused.collect()) == [(1, "quantity"), (3, "customer_id")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -76,17 +77,16 @@ def test_small_fixture(spark):
 
 def test_rerun_leaves_warehouse_unchanged(spark, small, scratch):
     p, c, s = (read_table(spark, small, n) for n in ("product_csv", "customer_csv", "sale_csv"))
-    names = ("products_dim", "customers_dim", "sales_fact")
 
-    def load():
-        tables = sales.load_warehouse(p, c, s, scratch)
-        return tables["sale_rejects"], {n: sorted(map(tuple, tables[n].collect()), key=repr) for n in names}
+    def load(sale_rows):
+        tables = sales.load_warehouse(p, c, sale_rows, scratch)
+        files = {path: path.stat().st_mtime_ns for path in Path(scratch).rglob("*")}
+        return {name: sorted(map(tuple, table.collect()), key=repr) for name, table in tables.items()}, files
 
-    rejects, first = load()
-    assert rejects.where("reject_reason <> 'duplicate'").count() > 0
-    rejects, again = load()
-    assert again == first
-    assert rejects.where("reject_reason = 'duplicate'").count() >= len(first["sales_fact"])
+    first = load(s)
+    assert len(first[0]["sale_rejects"]) + len(first[0]["sales_fact"]) == s.count()
+    assert load(s.repartition(3)) == first  # the quarantine stays as it is too
+    assert sales.stored_rejects(spark, scratch).count() == len(first[0]["sale_rejects"])
 
 
 def test_load_into_existing_warehouse_adds_only_new_rows(spark, scratch):
@@ -119,3 +119,20 @@ def test_stored_portion_is_not_stored_again(spark, small, scratch):
     for _ in range(2):
         sales.append_sales(rows, scratch, "monday")
     assert sales.stored_facts(spark, scratch).count() + sales.stored_rejects(spark, scratch).count() == rows.count()
+
+
+def test_sales_know_their_delivery(spark, scratch):
+    product, customer = "product_id BIGINT, name STRING, category STRING, price DOUBLE, line_no BIGINT", SCHEMAS["customer_csv"]
+
+    def load(product_rows, sale_rows):
+        sales.load_warehouse(spark.createDataFrame(product_rows, product), spark.createDataFrame([(1, "Ann", "North", 1)], customer),
+                             spark.createDataFrame(sale_rows, SCHEMAS["sale_csv"]), scratch)
+
+    load([(1, "Kettle", "Home", 2.0, 5)], [(1, "2024-01-05", 1, 1, 1, 5.0, 7), (2, "2024-01-05", 2, 9, 1, 5.0, 8)])
+    second = [(1, "Other", "Tech", 2.0, 1), (2, "Cable", "Tech", 2.0, 2)], [(1, "2024-01-09", 1, 1, 1, 6.0, 1), (3, "2024-01-06", 1, 1, 1, 5.0, 2)]
+    load(*second)
+    load(*second)
+    rows = sales.delivered_sales(spark, scratch).collect()
+    assert sorted((r.sale_id, r.delivery, r.sale_date.day, r.category, r.region) for r in rows) == [
+        (1, 1, 5, "Home", "North"), (2, 1, 5, "Tech", None), (3, 2, 6, "Home", "North")]
+    assert [tuple(r) for r in sales.stored_rejects(spark, scratch).collect()] == [(1, 1, "duplicate")]
