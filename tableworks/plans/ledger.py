@@ -11,7 +11,7 @@ column expressions over a left join. Replaying a history is a fold: whether
 a withdrawal succeeds depends on every earlier outcome, so it cannot be a
 running sum. The replay shuffles once by account (opening rows travel in
 the same shuffle as the operations, so no join is needed), sorts each
-partition by (account, seq) and folds with ``mapInPandas``, carrying one
+partition by (account, seq) and folds with ``mapInArrow``, carrying one
 account's state across Arrow batches: memory stays constant however long a
 history is. Exact repeated operation rows meet side by side after the sort
 and are dropped there, so de-duplication costs no extra shuffle.
@@ -22,12 +22,12 @@ account is replayed by one task while all other accounts spread over the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableworks.operators.account_fold import FOLDED_DDL, fold_accounts
 from tableworks.session import run_folder
 from tableworks.sources.tables import read_table
 
@@ -111,97 +111,21 @@ def set_interest_rates(opened: DataFrame, changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def apply_operation(savings: bool, balance: float, rate: float | None, op: str, value: float | None
-                    ) -> tuple[str, float, float | None]:
-    """One operation on one account's state: (status, balance, rate).
+def fold(accounts: DataFrame, operations: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Apply each account's operations in ``order``; see :mod:`tableworks.operators.account_fold` for the rows.
 
-    Comparisons with NULL or NaN are false, as in IEEE arithmetic.
+    ``accounts`` may carry ``max_seq`` and ``last_seq``, the highest and the last seq that each has received.
     """
-    v = value if value is not None else float("nan")
-    if op == "deposit":
-        if v > 0:
-            return "ok", balance + v, rate
-        return "non_positive", balance, rate
-    if op == "withdraw":
-        if 0 < v <= balance:
-            return "ok", balance - v, rate
-        if v > balance:
-            return "insufficient_funds", balance, rate
-        return "non_positive", balance, rate
-    if op == "interest":
-        if not savings:
-            return "not_savings", balance, rate
-        return "ok", balance + balance * (rate / 100), rate
-    if op == "set_rate":
-        if not savings:
-            return "not_savings", balance, rate
-        if v >= 0:
-            return "ok", balance, v
-        return "negative_rate", balance, rate
-    return "unknown_operation", balance, rate
-
-
-# Output of the fold: one row per operation ("op") and one closing row per known account ("close").
-_FOLD_SCHEMA = ("record STRING, account_number STRING, seq BIGINT, op STRING, status STRING, "
-                "balance DOUBLE, interest_rate DOUBLE, owner_name STRING, kind STRING")
-
-
-_OUT_COLUMNS = ("record", "account_number", "seq", "op", "status", "balance", "interest_rate",
-                "owner_name", "kind")
-_OPEN_SEQ = -(2 ** 63)  # seq of the opening row: sorts first and keeps seq an integer column
-
-
-def _frame(out: dict[str, list]) -> pd.DataFrame:
-    frame = pd.DataFrame({c: pd.Series(out[c], dtype=object) for c in _OUT_COLUMNS})
-    frame["seq"] = pd.array(out["seq"], dtype="Int64")
-    for c in ("balance", "interest_rate"):
-        frame[c] = pd.array(out[c], dtype="float64")
-    return frame
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (account, opening row first, seq); state carries across batches."""
-    current = None            # account being folded
-    known = savings = False
-    balance = rate = None
-    owner = kind = None
-    last_seq = None
-    for batch in batches:
-        out: dict[str, list] = {c: [] for c in _OUT_COLUMNS}
-
-        def emit(*values) -> None:
-            for c, v in zip(_OUT_COLUMNS, values):
-                out[c].append(v)
-
-        cols = [batch[c].tolist() for c in ("account_number", "seq", "op", "value", "balance",
-                                            "interest_rate", "owner_name", "kind")]
-        for acct, seq, op, value, bal, rt, own, knd in zip(*cols):
-            if acct != current:
-                if current is not None and known:
-                    emit("close", current, None, None, None, balance, rate, owner, kind)
-                current, known, last_seq = acct, False, None
-            if seq == _OPEN_SEQ:
-                known = True
-                savings = knd == "savings"
-                balance = float(bal)
-                rate = float(rt) if savings else None
-                owner, kind = own, knd
-                continue
-            if seq == last_seq:
-                continue      # an exact repeat of the previous operation row
-            last_seq = seq
-            value = None if pd.isna(value) else float(value)
-            if not known:
-                emit("op", acct, seq, op, "unknown_account", None, None, None, None)
-                continue
-            status, balance, rate = apply_operation(savings, balance, rate, op, value)
-            emit("op", acct, seq, op, status, balance, rate, None, None)
-        yield _frame(out)
-    if current is not None and known:
-        out = {c: [] for c in _OUT_COLUMNS}
-        for c, v in zip(_OUT_COLUMNS, ("close", current, None, None, None, balance, rate, owner, kind)):
-            out[c].append(v)
-        yield _frame(out)
+    rows = accounts.withColumn("posted", F.lit(False)).unionByName(
+        operations.select("account_number", "seq", "op", "value", *(c for c in order if c != "seq")).withColumn("posted", F.lit(True)),
+        allowMissingColumns=True)
+    for name in ("max_seq", "last_seq"):
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast("bigint"))
+    grouped = rows.repartition(*([partitions] if partitions else []), "account_number")
+    return grouped.sortWithinPartitions("account_number", "posted", *order).select(
+        "account_number", "posted", "seq", "op", "value", "balance", "interest_rate", "owner_name", "kind", "max_seq", "last_seq"
+    ).mapInArrow(fold_accounts, FOLDED_DDL)
 
 
 def replay(opened: DataFrame, operations: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -211,18 +135,7 @@ def replay(opened: DataFrame, operations: DataFrame, partitions: int | None = No
     balance and rate after it) or ``close`` (one per opened account: closing
     owner, kind, balance and rate).
     """
-    opens = opened.select(
-        "account_number", F.lit(_OPEN_SEQ).cast("bigint").alias("seq"),
-        F.lit(None).cast("string").alias("op"), F.lit(None).cast("double").alias("value"),
-        "balance", "interest_rate", "owner_name", "kind")
-    ops = operations.select(
-        "account_number", "seq", "op", "value",
-        F.lit(None).cast("double").alias("balance"), F.lit(None).cast("double").alias("interest_rate"),
-        F.lit(None).cast("string").alias("owner_name"), F.lit(None).cast("string").alias("kind"))
-    both = opens.unionByName(ops)
-    grouped = (both.repartition(partitions, "account_number") if partitions
-               else both.repartition("account_number"))
-    return grouped.sortWithinPartitions("account_number", "seq").mapInPandas(_fold, _FOLD_SCHEMA)
+    return fold(opened, operations, ["seq"], partitions)
 
 
 def journal(folded: DataFrame) -> DataFrame:
@@ -234,6 +147,17 @@ def statements(folded: DataFrame) -> DataFrame:
     return folded.where(F.col("record") == "close").select(*STATEMENT_COLUMNS)
 
 
+def reconcile(live_journal: DataFrame, live_accounts: DataFrame, closing: DataFrame) -> DataFrame:
+    """Live and replayed state of every account whose live state leaves out late operations, with their number."""
+    late = live_journal.where("status = 'late'").groupBy("account_number").agg(F.count(F.lit(1)).alias("late_operations"))
+
+    def state(accounts: DataFrame, name: str) -> DataFrame:
+        return accounts.select("account_number", F.col("balance").alias(f"{name}_balance"), F.col("interest_rate").alias(f"{name}_rate"))
+
+    return late.join(state(live_accounts, "live"), "account_number").join(state(closing, "replayed"), "account_number").select(
+        "account_number", "late_operations", "live_balance", "replayed_balance", "live_rate", "replayed_rate")
+
+
 def status_counts(journal_rows: DataFrame) -> DataFrame:
     return journal_rows.groupBy("op", "status").agg(F.count(F.lit(1)).alias("operations"))
 

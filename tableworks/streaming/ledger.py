@@ -1,86 +1,85 @@
 """Live account state from a stream of operations.
 
-Operations arrive as Parquet files in arrival order (``entered_at``, then
-``seq``). Each row is joined to its opened account (stream-static join) and
-folded per account with ``applyInPandasWithState``; the state holds the
-balance, rate, kind and the highest ``seq`` received. An operation whose
-``seq`` is at or below the highest received is ``late`` and changes nothing;
-an exact repeat of the previous row of the account is dropped. Every other
-operation applies under the batch replay's rules, so input arriving in seq
-order gives the batch journal. Journal rows go to the exactly-once file sink.
+Operations arrive as Parquet files. Each micro-batch is sorted by arrival (``entered_at``, then
+``seq``) within its accounts and folded like a replay, starting from the states that the last
+batch left: balance, rate, and the highest ``seq`` received. An operation whose ``seq`` is at or
+below the highest is ``late`` and changes nothing; an exact repeat of the row before it is
+dropped. Input arriving in seq order therefore gives the replay's journal.
+
+An account's operations stream through its task, so memory doesn't grow with a backlog. Each batch writes
+its journal rows and the states of all accounts, and counts only once it is listed as finished. A
+batch that runs again after a stop is known by its number. As every batch writes all states, few large ones cost less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tableworks.plans.ledger import JOURNAL_SCHEMA, apply_operation
+from tableworks.operators.account_fold import FOLDED_DDL
+from tableworks.plans import ledger
 from tableworks.sources.tables import SCHEMAS
-from tableworks.streaming.common import file_stream, run_available
-
-_STATE = ("known BOOLEAN, savings BOOLEAN, balance DOUBLE, interest_rate DOUBLE, max_seq BIGINT, "
-          "last_seq BIGINT")
-
-
-def _num(x):
-    return None if x is None or pd.isna(x) else float(x)
-
-
-def _fold_arrivals(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(rows), ignore_index=True).sort_values(["entered_at", "seq"], kind="stable")
-    if state.exists:
-        known, savings, balance, rate, max_seq, last_seq = state.get
-    else:
-        first = batch.iloc[0]
-        known = bool(first["_tw_known"])
-        savings = known and first["kind"] == "savings"
-        balance = _num(first["_tw_balance"]) if known else None
-        rate = _num(first["_tw_rate"]) if savings else None
-        max_seq = last_seq = None
-    out = []
-    for seq, op, value in zip(batch["seq"].tolist(), batch["op"].tolist(), batch["value"].tolist()):
-        if seq == last_seq:
-            continue          # an exact repeat of the previous arrival
-        last_seq = seq
-        if not known:
-            out.append((key[0], seq, op, "unknown_account", None, None))
-            continue
-        if max_seq is not None and seq <= max_seq:
-            out.append((key[0], seq, op, "late", balance, rate))
-            continue
-        max_seq = seq
-        status, balance, rate = apply_operation(savings, balance, rate, op, _num(value))
-        out.append((key[0], seq, op, status, balance, rate))
-    state.update((known, savings, balance, rate, max_seq, last_seq))
-    frame = pd.DataFrame(out, columns=["account_number", "seq", "op", "status", "balance", "interest_rate"])
-    frame["seq"] = pd.array(frame["seq"].tolist(), dtype="Int64")
-    yield frame
-
-
-def journal_stream(operations: DataFrame, opened: DataFrame) -> DataFrame:
-    """Per-operation outcomes of a stream of operations against opened accounts."""
-    accounts = opened.select("account_number", "kind", F.lit(True).alias("_tw_known"),
-                             F.col("balance").alias("_tw_balance"),
-                             F.col("interest_rate").alias("_tw_rate"))
-    rows = operations.join(accounts, "account_number", "left").select(
-        "account_number", "seq", "op", "value", "entered_at", "kind",
-        F.coalesce("_tw_known", F.lit(False)).alias("_tw_known"), "_tw_balance", "_tw_rate")
-    return rows.groupBy("account_number").applyInPandasWithState(
-        _fold_arrivals, JOURNAL_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+from tableworks.streaming.common import file_stream
+
+_BATCHES = "number BIGINT, attempt STRING"
+_ARRIVAL = ["entered_at", "seq"]
+
+
+def _finished(spark: SparkSession, out: str) -> DataFrame:
+    spark.createDataFrame([], _BATCHES).write.mode("ignore").parquet(f"{out}/batches")
+    return spark.read.schema(_BATCHES).parquet(f"{out}/batches")
+
+
+def _folded(spark: SparkSession, out: str) -> DataFrame:
+    schema = f"{FOLDED_DDL}, attempt STRING"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("attempt", "record").parquet(f"{out}/folded")
+    return spark.read.schema(schema).parquet(f"{out}/folded")
+
+
+def _states(spark: SparkSession, out: str) -> DataFrame:
+    """The state of every account after the last finished batch, also of those that were never opened."""
+    last = _finished(spark, out).agg(F.max_by("attempt", "number")).first()[0]
+    return _folded(spark, out).where((F.col("attempt") == last) & (F.col("record") != "op")).select(
+        "account_number", "owner_name", "kind", "balance", "interest_rate", "max_seq", "last_seq")
+
+
+def post_arrivals(operations: DataFrame, opened: DataFrame, out: str, number: int, partitions: int | None = None) -> None:
+    """Apply one batch of arrived operations to the live ledger at ``out``, unless it is applied already."""
+    spark = operations.sparkSession
+    finished = _finished(spark, out)
+    if not finished.where(F.col("number") == number).isEmpty():
+        return
+    attempt, accounts = uuid.uuid4().hex, opened
+    if not finished.isEmpty():
+        held = _states(spark, out)
+        accounts = held.unionByName(opened.join(held, "account_number", "left_anti"), allowMissingColumns=True)
+    ledger.fold(accounts, operations, _ARRIVAL, partitions).withColumn("attempt", F.lit(attempt)).write.mode(
+        "append").partitionBy("attempt", "record").parquet(f"{out}/folded")
+    spark.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(attempt).alias("attempt")).write.mode(
+        "append").parquet(f"{out}/batches")
 
 
 def run_ledger_stream(spark: SparkSession, source: str, opened: DataFrame, out: str,
-                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> None:
-    """Run (or resume) the ledger stream from ``source`` until caught up."""
-    ops = file_stream(spark, source, SCHEMAS["operations"], files_per_batch)
-    run_available(journal_stream(ops, opened), f"{out}/journal", f"{out}/_checkpoint",
-                  state_partitions=state_partitions)
+                      files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
+    """Run (or resume) the ledger stream from ``source`` until caught up.
+
+    ``state_partitions`` is the number of tasks that share the accounts.
+    """
+    def post(operations: DataFrame, number: int) -> None:
+        operations.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")  # off in a stream's own session
+        post_arrivals(operations, opened, out, number, state_partitions)
+
+    (file_stream(spark, source, SCHEMAS["operations"], files_per_batch).writeStream.foreachBatch(post)
+     .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_journal(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(JOURNAL_SCHEMA).parquet(f"{out}/journal")
+    """Outcome of every operation that has arrived."""
+    return ledger.journal(_folded(spark, out).join(_finished(spark, out), "attempt", "left_semi"))
+
+
+def live_accounts(spark: SparkSession, out: str) -> DataFrame:
+    """The live state of all opened accounts."""
+    return _states(spark, out).where("kind is not null").select(*ledger.STATEMENT_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pytest
+
 from tableworks.plans import ledger, sales
 from tableworks.streaming import attendance as live_attendance
 from tableworks.streaming import ledger as live_ledger
@@ -41,6 +43,11 @@ def test_ledger_stream_marks_late_and_drops_repeats(spark, scratch):
     assert got == {("A", 1): ("ok", 150.0), ("A", 3): ("ok", 165.0), ("B", 1): ("insufficient_funds", 50.0),
                    ("A", 2): ("late", 165.0), ("A", 4): ("insufficient_funds", 165.0),
                    ("Z", 1): ("unknown_account", None)}
+    assert {tuple(r) for r in live_ledger.live_accounts(spark, out).collect()} == {
+        ("A", "Ann", "savings", 165.0, 10.0), ("B", "Bob", "regular", 50.0, None)}
+    closing = ledger.statements(ledger.replay(opened, spark.read.schema(OPS).parquet(src)))
+    compared = ledger.reconcile(live_ledger.stream_journal(spark, out), live_ledger.live_accounts(spark, out), closing)
+    assert [tuple(r) for r in compared.collect()] == [("A", 1, 165.0, pytest.approx(154.0), 10.0, 10.0)]
 
 
 SALES = ("sale_id BIGINT, sale_date STRING, product_id BIGINT, customer_id BIGINT, quantity INT, "
