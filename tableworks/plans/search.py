@@ -92,15 +92,52 @@ def refresh_search_vectors(stored: DataFrame, changes: DataFrame, config: str =
     return kept.unionByName(fresh.select(*stored.columns))
 
 
+def changes_since(stored: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What happened to the notes since they were stored: new or edited ones, and the ids of deleted ones."""
+    columns = [c for c in stored.columns if c != "search_vector"]
+    held = stored.select("note_id", F.struct(*columns).alias("_tw_held"))
+    now = notes.select("note_id", F.struct(*columns).alias("_tw_now"))
+    both = now.join(held, "note_id", "full").where(~F.col("_tw_now").eqNullSafe(F.col("_tw_held")))
+    return both.where("_tw_now is not null").select("_tw_now.*"), both.where("_tw_now is null").select("note_id")
+
+
+def store_note_changes(stored: DataFrame, post: DataFrame, changes: DataFrame, deleted: DataFrame | None = None,
+                       config: str = "russian") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write notes and word index after ``changes`` and deletions; returns both and what changed in the index.
+
+    ``changes`` holds new and edited notes, ``deleted`` has note_ids; a note in both is replaced. Only touched notes are
+    stemmed and compared: their old and new vectors give the (lexeme, note_id) pairs that the
+    index gains ('added') or loses ('removed'). All other postings stay as they are.
+    """
+    spark = stored.sparkSession
+    out = run_folder(spark, "notes_changed")
+    with_search_vectors(changes.drop("search_vector"), config).select(*stored.columns).write.parquet(f"{out}/touched")
+    fresh = spark.read.schema(stored.schema).parquet(f"{out}/touched")
+    touched = fresh.select("note_id")
+    if deleted is not None:
+        touched = touched.union(deleted.select("note_id")).distinct()
+    stored.join(touched, "note_id", "left_anti").unionByName(fresh).write.parquet(f"{out}/notes")
+
+    before = stored.join(touched, "note_id", "left_semi").select("note_id", F.col("search_vector").alias("before"))
+    none = F.array().cast("array<string>")
+    both = before.join(fresh.select("note_id", "search_vector"), "note_id", "full").select(
+        "note_id", F.coalesce("before", none).alias("before"), F.coalesce("search_vector", none).alias("after"))
+
+    def pairs(held: str, missing: str, change: str) -> DataFrame:
+        return both.select(F.explode(F.array_except(held, missing)).alias("lexeme"), "note_id", F.lit(change).alias("change"))
+
+    pairs("after", "before", "added").unionByName(pairs("before", "after", "removed")).write.parquet(f"{out}/index_changes")
+    changed = spark.read.schema("lexeme STRING, note_id BIGINT, change STRING").parquet(f"{out}/index_changes")
+    kept = post.select("lexeme", "note_id").join(changed.where("change = 'removed'"), ["lexeme", "note_id"], "left_anti")
+    added = changed.where("change = 'added'").select("lexeme", "note_id")
+    return spark.read.parquet(f"{out}/notes"), write_postings(kept.unionByName(added), f"{out}/postings"), changed
+
+
 def store_changed_notes(stored: DataFrame, post: DataFrame, changes: DataFrame,
                         config: str = "russian") -> tuple[DataFrame, DataFrame]:
     """Write the notes and the word index after ``changes``, and read both back."""
-    spark = stored.sparkSession
-    out = run_folder(spark, "notes_changed")
-    refresh_search_vectors(stored, changes, config).write.parquet(f"{out}/notes")
-    notes = spark.read.parquet(f"{out}/notes")
-    fresh = notes.join(changes.select("note_id"), "note_id", "left_semi")
-    return notes, write_postings(refresh_postings(post, fresh), f"{out}/postings")
+    notes, index, _ = store_note_changes(stored, post, changes, config=config)
+    return notes, index
 
 
 def refresh_postings(post: DataFrame, changed_notes: DataFrame) -> DataFrame:
@@ -122,8 +159,10 @@ def note_search_vectors(spark: SparkSession, folder: str, config: str = "russian
 
 
 def note_postings(spark: SparkSession, folder: str) -> DataFrame:
-    notes = with_search_vectors(read_table(spark, folder, "notes"))
-    return write_postings(postings(notes), f"{run_folder(spark, 'note_postings')}/postings")
+    """Build the word index. Vectors are stored first: the range shuffle reads its input twice."""
+    out = run_folder(spark, "note_postings")
+    postings(with_search_vectors(read_table(spark, folder, "notes"))).write.parquet(f"{out}/unsorted")
+    return write_postings(spark.read.parquet(f"{out}/unsorted"), f"{out}/postings")
 
 
 def search_notes_job(spark: SparkSession, folder: str, term: str = DEFAULT_TERM,
@@ -133,11 +172,14 @@ def search_notes_job(spark: SparkSession, folder: str, term: str = DEFAULT_TERM,
 
 
 def notes_search_build(spark: SparkSession, folder: str, term: str = DEFAULT_TERM) -> DataFrame:
-    """Backfill vectors, write notes and postings, answer a search through the postings."""
+    """Backfill vectors, write notes and postings, bring in what changed meanwhile, and answer a search by the postings."""
     out = run_folder(spark, "notes_search")
     with_search_vectors(read_table(spark, folder, "notes")).write.parquet(f"{out}/notes")
     notes = spark.read.parquet(f"{out}/notes")
     post = write_postings(postings(notes), f"{out}/postings")
+    changes, deleted = changes_since(notes, read_table(spark, folder, "notes"))
+    if not (changes.isEmpty() and deleted.isEmpty()):
+        notes, post, _ = store_note_changes(notes, post, changes, deleted)
     return search_notes(notes, read_table(spark, folder, "students"),
                         term_lexemes(spark, term), post=post)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableworks.functions.russian_stem import stem
 from tableworks.functions.text import search_vector
@@ -91,3 +92,29 @@ def test_build_job_agrees_with_plain_search(spark, medium):
     plain = search.search_notes_job(spark, medium)
     assert [tuple(r) for r in built.collect()] == [tuple(r) for r in plain.collect()]
     assert built.count() > 0
+
+
+def test_index_changes_lead_to_a_full_rebuild(spark, small):
+    notes = read_table(spark, small, "notes")
+    stored = search.with_search_vectors(notes.where("note_id % 5 <> 0")).cache()
+    old = search.postings(stored)
+    edited = notes.where("note_id % 5 = 1").withColumn("note_text", F.concat("note_text", F.lit(" новая информатика")))
+    emptied = notes.where("note_id % 5 = 2 and note_id % 2 = 0").withColumn("note_text", F.lit(None).cast("string"))
+    changes = notes.where("note_id % 5 = 0").unionByName(edited).unionByName(emptied)
+    gone = notes.where("note_id % 5 = 3").select("note_id").union(spark.range(-3, 0)).union(edited.select("note_id").limit(2))
+    after, post, changed = search.store_note_changes(stored, old, changes, gone)
+    expected = search.with_search_vectors(notes.where("note_id % 5 = 4 or (note_id % 5 = 2 and note_id % 2 <> 0)").unionByName(changes))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(after.select("note_id", "note_text", "search_vector")) == rows(expected.select("note_id", "note_text", "search_vector"))
+    assert rows(post.select("lexeme", "note_id")) == rows(search.postings(expected))
+    moves = {change: set(map(tuple, changed.where(F.col("change") == change).select("lexeme", "note_id").collect()))
+             for change in ("added", "removed")}
+    before, now = set(rows(old)), set(rows(post.select("lexeme", "note_id")))
+    assert moves == {"added": now - before, "removed": before - now}
+    since, deleted = search.changes_since(after, notes.where("note_id <> 4"))
+    assert {r.note_id for r in deleted.collect()} == {4}
+    assert {r.note_id for r in since.collect()} == {r.note_id for r in notes.collect() if r.note_id % 5 in (1, 3) or (
+        r.note_id % 10 == 2 and r.note_text is not None)} - {r.note_id for r in edited.where("note_text is null").collect()}
