@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.numbers import rounded_mean
@@ -72,6 +72,21 @@ def attendance_by_day(attendance: DataFrame) -> DataFrame:
         .orderBy("date_attended"))
 
 
+def absence_runs(attendance: DataFrame) -> DataFrame:
+    """Per student, each unbroken run of missed days, and the day the student came back (NULL: not yet).
+
+    A recorded day is missed if all its rows say exactly 'absent'. Dates without a row don't break a run.
+    """
+    absent = F.coalesce(F.col("status") == "absent", F.lit(False))
+    days = attendance.where(F.col("student_id").isNotNull()).groupBy("student_id", F.col("date_attended").alias("day")).agg(
+        F.bool_and(absent).alias("missed"))
+    order = Window.partitionBy("student_id").orderBy("day")
+    runs = days.withColumn("attended", F.count_if(~F.col("missed")).over(order)).withColumn("next_day", F.lead("day").over(order))
+    return runs.where("missed").groupBy("student_id", "attended").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"),
+        F.max_by("next_day", "day").alias("returned_on")).drop("attended")
+
+
 def distinct_students_per_day(attendance: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per date, an estimate of distinct non-NULL students (HyperLogLog++, ``rsd`` error)."""
     return attendance.groupBy("date_attended").agg(
@@ -148,6 +163,10 @@ def attendance_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return attendance_by_day(read_table(spark, folder, "attendance"))
 
 
+def absence_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return absence_runs(upsert_attendance(*_inputs(spark, folder)))
+
+
 def attendance_report_after_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return attendance_by_day(upsert_attendance(*_inputs(spark, folder)))
 
@@ -209,3 +228,12 @@ SELECT s.group_number, date_trunc('month', a.date_attended)::DATE AS month, coun
             AS DOUBLE) / 10000 AS DECIMAL(12,4)) AS present_share
 FROM attendance a JOIN students s ON a.student_id = s.student_id
 GROUP BY s.group_number, date_trunc('month', a.date_attended)"""
+ABSENCE_RUNS_SQL = f"""WITH {_FIX_CTES},
+days AS (
+  SELECT student_id, date_attended AS day, count(*) = count(*) FILTER (status = 'absent') AS missed
+  FROM upserted WHERE student_id IS NOT NULL GROUP BY ALL
+)
+SELECT student_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days, returned_on
+FROM (SELECT *, (SELECT min(o.day) FROM days o WHERE o.student_id = d.student_id AND o.day > d.day AND NOT o.missed) AS returned_on
+      FROM days d WHERE missed)
+GROUP BY student_id, returned_on"""

@@ -195,19 +195,23 @@ def device_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/catalog")
 
 
-def device_catalog_save(spark: SparkSession, folder: str, layout: str = "params_first") -> DataFrame:
-    """Write the catalog as a text file in ``layout``; returns (pos, line)."""
+def device_catalog_save(spark: SparkSession, folder: str, layout: str = "params_first",
+                        target: str | None = None) -> DataFrame:
+    """Write the catalog as text in ``layout`` to ``target``, replacing what is there; returns (pos, line)."""
     lines, refused = device_text.format_device_lines(catalog_of(spark, folder), layout)
     out = run_folder(spark, "device_catalog_save")
     lines.write.parquet(f"{out}/lines")
     refused.write.parquet(f"{out}/refused")
     saved = spark.read.parquet(f"{out}/lines")
-    device_text.write_lines(saved, f"{out}/devices.txt")
+    device_text.replace_lines(saved, target or f"{out}/devices.txt")
     return saved
 
 
 def device_catalog_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Load, save in the default layout, reload; fails if the reload differs."""
+    """Load, save in the default layout, reload; fails if the reload differs.
+
+    Devices that can't be saved are written to ``refused`` and left out of the comparison.
+    """
     out = run_folder(spark, "device_catalog_roundtrip")
     first, rejects = device_text.load_catalog(read_table(spark, folder, "device_lines"))
     first.write.parquet(f"{out}/first")
@@ -218,12 +222,20 @@ def device_catalog_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     again, again_rejects = device_text.load_catalog(device_text.read_lines(spark, f"{out}/devices.txt"))
     again.write.parquet(f"{out}/reloaded")
     again = spark.read.parquet(f"{out}/reloaded")
-    diff = first.exceptAll(again).union(again.exceptAll(first)).limit(1).count()
-    if diff or refused.limit(1).count():
+    if not refused.isEmpty():
+        refused.write.parquet(f"{out}/refused")
+        first = delete_devices(first, refused).drop("old_pos")
+    if not _differences(first, again).isEmpty():
         raise ValueError(f"catalog did not round-trip; see {out}")
     return again
 
 
+def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Positions at which two lists differ."""
+    a, b = (x.select("pos", F.struct(*DEVICE_COLUMNS).alias(name)) for x, name in ((one, "a"), (other, "b")))
+    return a.join(b, "pos", "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("pos")
+
+
 def device_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_report(catalog_of(spark, folder))
 
@@ -233,21 +245,27 @@ def append_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return append_catalog(catalog, catalog_of(spark, folder))
 
 
+def _chosen(spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``choose`` keeps of the catalog. Only these devices get their list positions."""
+    devices = device_text.devices_by_line(read_table(spark, folder, "device_lines"))
+    return device_text.with_list_positions(choose(devices), devices)
+
+
 def devices_above_price_job(spark: SparkSession, folder: str,
                             threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    return devices_above_price(catalog_of(spark, folder), threshold)
+    return _chosen(spark, folder, lambda devices: devices.where(F.col("price") > threshold)).orderBy("pos")
 
 
 def devices_of_kind_job(spark: SparkSession, folder: str, kind: str = DEFAULT_KIND) -> DataFrame:
-    return devices_of_kind(catalog_of(spark, folder), kind)
+    return _chosen(spark, folder, lambda devices: devices_of_kind(devices, kind))
 
 
 def phones_by_os_job(spark: SparkSession, folder: str, os: str = DEFAULT_OS) -> DataFrame:
-    return phones_by_os(catalog_of(spark, folder), os)
+    return _chosen(spark, folder, lambda devices: phones_by_os(devices, os))
 
 
 def devices_with_app_job(spark: SparkSession, folder: str, app: str = DEFAULT_APP) -> DataFrame:
-    return devices_with_app(catalog_of(spark, folder), app)
+    return _chosen(spark, folder, lambda devices: devices_with_app(devices, app))
 
 
 def count_large_laptops_job(spark: SparkSession, folder: str, inches: float = DEFAULT_INCHES) -> DataFrame:

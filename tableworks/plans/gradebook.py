@@ -342,8 +342,11 @@ def read_students_by_group(spark: SparkSession, path: str, group: str | None = N
 
 
 def write_grades_by_student(grades: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
-    """Store grades bucketed and sorted by student id; returns the stored table."""
-    (grades.write.bucketBy(buckets, "student_id").sortBy("student_id")
+    """Store grades bucketed and sorted by student id, one file per bucket; returns the stored table.
+
+    Shuffles deal rows by the same hash as buckets, so each task holds just one bucket.
+    """
+    (grades.repartition(buckets, "student_id").write.bucketBy(buckets, "student_id").sortBy("student_id")
      .option("path", path).mode("errorifexists").saveAsTable(table))
     return grades.sparkSession.table(table)
 
@@ -389,20 +392,20 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return foreign_key_violations(load_tables(spark, folder))
 
 
-def gradebook_load(spark: SparkSession, folder: str) -> DataFrame:
+def gradebook_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check every rule, write the clean tables (notes with search vectors) and the quarantine.
 
     The violations are written once and read back, so the five clean tables
-    reuse them instead of re-running every check.
+    reuse them instead of re-running every check. Everything is stored in ``out``, a new folder.
     """
     from tableworks.plans.search import with_search_vectors
 
     tables = load_tables(spark, folder)
-    out = run_folder(spark, "gradebook")
-    own_rule_violations(tables).write.parquet(f"{out}/quarantine/stage=own")
-    own = spark.read.parquet(f"{out}/quarantine/stage=own")
-    parent_key_violations(tables, own).write.parquet(f"{out}/quarantine/stage=foreign_key")
-    quarantine = spark.read.parquet(f"{out}/quarantine").drop("stage").distinct()
+    out = out or run_folder(spark, "gradebook")
+    own_rule_violations(tables).write.parquet(f"{out}/own_violations")
+    own = spark.read.parquet(f"{out}/own_violations")
+    own.unionByName(parent_key_violations(tables, own)).distinct().write.parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
     for name in TABLES:
         clean = clean_rows(tables, name, quarantine)
         if name == "notes":

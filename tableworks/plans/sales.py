@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import leading_ymd_date
@@ -135,6 +135,17 @@ def region_category_report(facts: DataFrame, products_dim: DataFrame,
     )
 
 
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """Per month of customers' first purchase and month of sale: how many of them bought, and for how much.
+
+    Sales are summed per customer and month first, so a busy customer has one row for each month afterwards.
+    """
+    monthly = facts.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(F.sum("amount").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    return monthly.withColumn("first_month", first).groupBy("first_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spent").cast("decimal(28,6)").alias("total_sales"))
+
+
 def sale_orphans(facts: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Loaded sales whose product or customer id is missing from its dimension."""
     def orphans(col: str, dim: DataFrame, dim_key: str) -> DataFrame:
@@ -270,6 +281,10 @@ def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return region_category_report(sales_facts(s), product_dimension(p), customer_dimension(c))
 
 
+def customer_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_retention(sales_facts(read_table(spark, folder, "sale_csv")))
+
+
 def product_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     dim = product_dimension(read_table(spark, folder, "product_csv"))
     return write_table(dim, f"{run_folder(spark, 'products_dim')}/products_dim")
@@ -375,3 +390,11 @@ FROM facts f JOIN products_dim p ON f.product_id = p.product_id
 JOIN customers_dim c ON f.customer_id = c.customer_id
 GROUP BY c.region, p.category
 ORDER BY c.region ASC NULLS FIRST, total_sales DESC, p.category ASC NULLS FIRST"""
+CUSTOMER_RETENTION_SQL = f"""WITH {_SQL_PARSED_SALES},
+months AS (
+  SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, amount,
+         CAST(date_trunc('month', min(sale_date) OVER (PARTITION BY customer_id)) AS DATE) AS first_month
+  FROM facts
+)
+SELECT first_month, month, count(DISTINCT customer_id) AS customers, CAST(sum(amount) AS DECIMAL(28,6)) AS total_sales
+FROM months GROUP BY first_month, month"""

@@ -8,7 +8,9 @@ order, then dense numbering (no single-partition sort).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.numbers import UNSIGNED_DECIMAL, UNSIGNED_DIGITS, plain_number_text
@@ -18,6 +20,8 @@ KINDS = ("Smartphone", "Laptop")
 LAYOUTS = ("params_first", "apps_first")
 DEVICE_COLUMNS = ["pos", "kind", "brand", "model", "price", "apps", "os", "memory", "screen_size",
                   "battery"]
+# Devices are counted by blocks of 2 to the power of this many lines.
+_BLOCK_BITS = 12
 # Characters a saved field may not hold: they would split or end the line.
 FORBIDDEN = r"[;|\r\n]"
 
@@ -99,6 +103,21 @@ def devices_by_line(lines: DataFrame, layout: str = "params_first") -> DataFrame
     return accepted.withColumn("pos", F.col("line_no")).select(*DEVICE_COLUMNS)
 
 
+def with_list_positions(chosen: DataFrame, devices: DataFrame) -> DataFrame:
+    """Turn the line numbers in ``pos`` of some ``devices`` into list positions, without sorting the list.
+
+    A position is the number of devices in earlier blocks of lines and of those before it in its own
+    block. Only line numbers are shuffled; the running total has one row per 4096 lines.
+    """
+    blocks = devices.groupBy(F.shiftright("pos", _BLOCK_BITS).alias("_tw_block")).agg(
+        F.sort_array(F.collect_list("pos")).alias("_tw_lines"))
+    earlier = Window.orderBy("_tw_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("_tw_block", F.size("_tw_lines").alias("_tw_n")).select(
+        "_tw_block", F.coalesce(F.sum("_tw_n").over(earlier), F.lit(0)).alias("_tw_before"))
+    placed = chosen.withColumn("_tw_block", F.shiftright("pos", _BLOCK_BITS)).join(blocks, "_tw_block").join(before, "_tw_block")
+    return placed.withColumn("pos", F.col("_tw_before") + F.array_position("_tw_lines", F.col("pos")) - 1).select(*chosen.columns)
+
+
 def parse_base_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Untagged ``brand;model;price;apps`` lines: (devices numbered in line order, rejects)."""
     f = F.split(F.col("line"), ";", 4)
@@ -142,6 +161,22 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.orderBy("pos").select("line").write.mode("errorifexists").text(path)
 
 
+def replace_lines(lines: DataFrame, path: str) -> None:
+    """Save lines like :func:`write_lines`, in the place of an earlier save if there is one.
+
+    The new text is written aside and takes its name once it is finished, so a save that breaks off leaves
+    the old one readable. The old one isn't deleted: it moves to a name ending in ``.replaced-`` and a code.
+    """
+    spark, code = lines.sparkSession, uuid.uuid4().hex
+    write_lines(lines, f"{path}.writing-{code}")
+    name = spark._jvm.org.apache.hadoop.fs.Path
+    files = name(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [(path, f"{path}.replaced-{code}")] if files.exists(name(path)) else []
+    for old, new in [*moves, (f"{path}.writing-{code}", path)]:
+        if not files.rename(name(old), name(new)):
+            raise OSError(f"could not rename {old} to {new}")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` of a text file or folder, numbered 1.. in file order."""
     raw = spark.read.text(path).select(

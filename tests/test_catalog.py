@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableworks.plans import catalog as cat
 from tableworks.session import run_folder
@@ -122,3 +123,15 @@ def test_report_sections(spark, medium):
     got = {r.section for r in cat.device_catalog_report(spark, medium).select("section").distinct().collect()}
     assert got == {"max_memory_phone", "large_laptops", "sorted_by_price", "above_price",
                    "cheapest_max_memory_phone", "sorted_by_brand_price"}
+
+
+def test_a_second_save_replaces_the_first(spark, small, scratch):
+    target = f"{scratch}/devices.txt"
+    saved = cat.device_catalog_save(spark, small, target=target)
+    cat.device_catalog_save(spark, small, "apps_first", target)
+    now = [r.line for r in device_text.read_lines(spark, target).orderBy("line_no").collect()]
+    assert len(now) == saved.count() and now != [r.line for r in saved.orderBy("pos").collect()]
+    broken = saved.withColumn("line", F.when(F.col("pos") == 7, F.raise_error(F.lit("lost"))).otherwise(F.col("line")))
+    with pytest.raises(Exception, match="lost"):
+        device_text.replace_lines(broken, target)
+    assert [r.line for r in device_text.read_lines(spark, target).orderBy("line_no").collect()] == now

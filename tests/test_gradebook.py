@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tableworks.plans import gradebook as gb
+from tableworks.plans.search import with_search_vectors
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -151,6 +152,21 @@ def test_bucketed_totals_need_no_shuffle(spark, medium):
                                         "grades_bucket_test_" + out[-8:], f"{out}/g", 8)
     plan = gb.student_grade_totals(stored)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+    assert len(stored.inputFiles()) == 8
+
+
+def test_load_stores_the_clean_rows(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    found = gb.gradebook_load(spark, folder, f"{scratch}/gradebook")
+    quarantine, clean = gb.quarantine_and_clean(gb.load_tables(spark, folder))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(found) == rows(spark.read.parquet(f"{scratch}/gradebook/quarantine")) == rows(quarantine)
+    clean["notes"] = with_search_vectors(clean["notes"])
+    for name, expected in clean.items():
+        assert rows(spark.read.parquet(f"{scratch}/gradebook/{name}")) == rows(expected), name
 
 
 def test_load_quarantines_children_of_quarantined_parents(spark, data_root):

@@ -41,3 +41,10 @@ def test_word_search_filters_text_before_stemming(spark, small):
 def test_counting_laptops_sorts_nothing(spark, small):
     plan = _plan(catalog.count_large_laptops_job(spark, small))
     assert "rangepartitioning" not in plan and "ExistingRDD" not in plan and "Sort" not in plan
+
+
+def test_device_filters_sort_no_list(spark, small):
+    """Only line numbers are dealt by block; the list itself is neither sorted nor checkpointed."""
+    for job in (catalog.devices_of_kind_job, catalog.phones_by_os_job, catalog.devices_with_app_job):
+        plan = _plan(job(spark, small))
+        assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
