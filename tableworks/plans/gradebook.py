@@ -49,7 +49,7 @@ FOREIGN_KEYS = [("grades", "student_id", "students", "student_id"),
                 ("notes", "student_id", "students", "student_id")]
 
 
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     parts = list(parts)
     out = parts[0]
     for p in parts[1:]:
@@ -67,15 +67,15 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str] = TABLES)
 
 
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(quality.null_violations(tables[t], t, KEYS[t], cols) for t, cols in NOT_NULL.items())
+    return union_all(quality.null_violations(tables[t], t, KEYS[t], cols) for t, cols in NOT_NULL.items())
 
 
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(quality.unique_violations(tables[t], t, KEYS[t], cols) for t, cols in UNIQUE.items())
+    return union_all(quality.unique_violations(tables[t], t, KEYS[t], cols) for t, cols in UNIQUE.items())
 
 
 def max_length_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(quality.length_violations(tables[t], t, KEYS[t], lim) for t, lim in MAX_LENGTH.items())
+    return union_all(quality.length_violations(tables[t], t, KEYS[t], lim) for t, lim in MAX_LENGTH.items())
 
 
 def grade_range_violations(grades: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def attendance_status_violations(attendance: DataFrame) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame],
                            parents: dict[str, DataFrame] | None = None) -> DataFrame:
     parents = parents or tables
-    return _union(quality.foreign_key_violations(tables[c], c, KEYS[c], col, parents[p], pk)
+    return union_all(quality.foreign_key_violations(tables[c], c, KEYS[c], col, parents[p], pk)
                   for c, col, p, pk in FOREIGN_KEYS)
 
 
@@ -101,7 +101,7 @@ def row_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Not-null, length, range and allowed-value violations, one scan per table."""
     low, high = GRADE_RANGE
     parts = []
-    for t in TABLES:
+    for t in tables:
         tests = [(c, "not_null", F.col(c).isNull()) for c in NOT_NULL[t]]
         tests += [(c, "max_length", F.col(c).isNotNull() & (quality.char_length(c) > n))
                   for c, n in MAX_LENGTH.get(t, {}).items()]
@@ -114,7 +114,7 @@ def row_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
                                   for c, r, test in tests]), lambda x: x.isNotNull())
         parts.append(tables[t].select(F.lit(t).alias("table_name"),
                                       F.col(KEYS[t]).cast("bigint").alias("row_id"), F.inline(hits)))
-    return _union(parts)
+    return union_all(parts)
 
 
 def own_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
