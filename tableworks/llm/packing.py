@@ -14,7 +14,7 @@ shuffle: each task holds a bounded window of pieces and numbers its own sequence
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm.corpus import batches_of, read_documents, rows, tokenizer_path
-from tableworks.llm.token_ids import TextEncoder
+from tableworks.llm.token_ids import shared_encoder
 
 _ID_BYTES = 4
 #: Sequences that one task can number.
@@ -43,7 +43,7 @@ class Limits:
     """What one sequence holds at most, and how examples may be cut to fill it."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 512
     loss_tokens: int = 2048
     #: No cut leaves a piece shorter than this, unless the example itself is shorter.
     shortest_piece: int = 32
@@ -57,7 +57,7 @@ class Piece:
 
     key: int | None
     start: int
-    ids: bytes
+    ids: bytes | memoryview
     total: int
     loss_from: int
 
@@ -81,12 +81,12 @@ def _longest_start(piece: Piece, tokens: int, loss: int) -> int:
 
 
 class _Window:
-    """The pieces that a task chooses from, with their sizes as an array."""
+    """The pieces that a task chooses from, with their sizes as arrays. Free places are endlessly long."""
 
     def __init__(self, limits: Limits):
         self._limits = limits
-        self._full = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-        self._sizes = np.zeros((limits.window, 3))
+        self._lengths = np.full(limits.window, np.inf)
+        self._losses = np.zeros(limits.window)
         self._pieces: list[Piece | None] = [None] * limits.window
         self._free = list(range(limits.window))
 
@@ -99,37 +99,38 @@ class _Window:
 
     def add(self, piece: Piece) -> None:
         at = self._free.pop()
-        self._pieces[at] = piece
-        self._sizes[at] = piece.length, 1, piece.loss
+        self._pieces[at] = replace(piece, ids=bytes(piece.ids))  # a view would keep the whole example
+        self._lengths[at], self._losses[at] = piece.length, piece.loss
 
     def _take(self, at: int) -> Piece:
         piece = self._pieces[at]
         self._pieces[at] = None
-        self._sizes[at] = 0
+        self._lengths[at], self._losses[at] = np.inf, 0
         self._free.append(at)
         return piece
 
     def fill(self) -> list[Piece]:
         """Take the pieces of one sequence out of the window."""
         limits, chosen = self._limits, []
-        room = self._full.copy()
-        while len(self) and room[0] >= 1 and room[1] >= 1:
-            fits = (self._sizes[:, 1] > 0) & (self._sizes <= room).all(axis=1)
-            if fits.any():
-                likeness = self._sizes @ (room / self._full ** 2)
-                piece = self._take(int(np.argmax(np.where(fits, likeness, -1.0))))
-            else:
-                piece = self._cut_one(room)
-                if piece is None:
-                    break
+        tokens, loss = limits.tokens, limits.loss_tokens
+        while len(self) and tokens and len(chosen) < limits.segments:
+            # Every piece is one segment, so that part of the product is the same for all.
+            likeness = self._lengths * (tokens / limits.tokens ** 2)
+            likeness += self._losses * (loss / limits.loss_tokens ** 2)
+            likeness[(self._lengths > tokens) | (self._losses > loss)] = -1
+            best = int(likeness.argmax())
+            piece = self._take(best) if likeness[best] >= 0 else self._cut_one(tokens, loss)
+            if piece is None:
+                break
             chosen.append(piece)
-            room -= piece.length, 1, piece.loss
+            tokens -= piece.length
+            loss -= piece.loss
         return chosen
 
-    def _cut_one(self, room: np.ndarray) -> Piece | None:
+    def _cut_one(self, tokens: int, loss: int) -> Piece | None:
         """The start of the longest piece, if it and what is left of it are long enough."""
-        at = int(np.argmax(self._sizes[:, 0]))
-        length = _longest_start(self._pieces[at], int(room[0]), int(room[2]))
+        at = int(np.argmax(np.where(np.isinf(self._lengths), 0, self._lengths)))
+        length = _longest_start(self._pieces[at], tokens, loss)
         shortest = self._limits.shortest_piece
         length = min(length, self._pieces[at].length - shortest)
         if length < shortest:
@@ -142,7 +143,8 @@ class _Window:
 def pack_pieces(examples: Iterator[Piece], limits: Limits) -> Iterator[list[Piece]]:
     """Sequences of pieces that hold every id of the examples exactly once."""
     window = _Window(limits)
-    for piece in examples:
+    for example in examples:
+        piece = replace(example, ids=memoryview(example.ids))  # cuts copy nothing, however long it is
         while piece.length:
             length = _longest_start(piece, limits.tokens, limits.loss_tokens)
             start, piece = piece.cut(length)
@@ -161,7 +163,7 @@ def _placed(examples: Iterator[Piece], limits: Limits) -> Iterator[tuple]:
     for number, sequence in enumerate(pack_pieces(examples, limits)):
         offset = 0
         for piece in sequence:
-            yield (piece.key, piece.start, piece.length, piece.ids, piece.total, piece.loss,
+            yield (piece.key, piece.start, piece.length, bytes(piece.ids), piece.total, piece.loss,
                    first + number, offset)
             offset += piece.length
 
@@ -193,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: Lim
     A null or empty text is its end id alone. See :func:`pack_examples` for the rest.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), end_id.to_bytes(_ID_BYTES, "little")
+        encoder, end = shared_encoder(tokenizer), end_id.to_bytes(_ID_BYTES, "little")
         found = ((key, encoder.encode(text) + end) for key, text in rows(batches))
         pieces = (Piece(key, 0, ids, len(ids) // _ID_BYTES, 0) for key, ids in found)
         return batches_of(_placed(pieces, limits), _PIECES)

@@ -11,6 +11,7 @@ import re
 import string
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -104,7 +105,13 @@ class TextEncoder:
                 return self._merged(plain.encode().decode("latin-1").translate(self._letters))
             return self.by_library(" " + part)
         word, marks = without_marks(part)
-        return self._parts[word] + self._marks[marks] if marks else self.by_library(" " + part)
+        if marks and (word.isascii() or self._ends_in_letter(word)):
+            return self._parts[word] + self._marks[marks]
+        return self.by_library(" " + part)
+
+    def _ends_in_letter(self, word: str) -> bool:
+        """False if normalising leaves a mark at the word's end, which then belongs to the punctuation."""
+        return not self._normalizer or self._normalizer.normalize_str(word)[-1:].isalpha()
 
     def _merged(self, letters: str) -> bytes:
         return self._bytes([token.id for token in self._model.tokenize(self._before + letters)])
@@ -119,3 +126,9 @@ class TextEncoder:
         self._marks.trim()
         first, *rest = split_parts(text)
         return (self.by_library(first) if first else b"") + b"".join(map(self._parts.__getitem__, rest))
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(path: str, width: int = 4) -> TextEncoder:
+    """The encoder of this worker process, which keeps its words from one task to the next."""
+    return TextEncoder(path, width)

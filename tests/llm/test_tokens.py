@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tableworks.llm import packing, token_counts, token_files
 from tableworks.llm.corpus import tokenizer_path
+from tableworks.llm.packing import Limits, Piece, pack_pieces
 from tableworks.llm.token_ids import TextEncoder
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -110,3 +113,23 @@ def test_token_files_round_trip(spark, odd_docs, odd_rows, no_docs, scratch):
 
     none = token_files.write_tokens(no_docs, f"file:{scratch}/none", path)
     assert token_files.read_tokens(none, f"file:{scratch}/none").count() == 0
+
+
+def test_marks_left_by_lower_casing_belong_to_the_punctuation():
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"))
+    rng = random.Random(6)
+    texts = ["BELEDİYESİ, 2020", "İ.", "a İ! İ", "é, é. x"]
+    texts += [" ".join("".join(rng.choices("aİé́ßΣx", k=rng.randint(1, 5))) + rng.choice(["", ",", ").", "!"]) for _ in range(12))
+              for _ in range(300)]
+    for text in texts:
+        assert encoder.encode(text) == encoder.by_library(text), text
+
+
+def test_very_long_and_very_short_examples_fill_their_sequences():
+    long = Piece(1, 0, bytes(4 * 10_000_000), 10_000_000, 0)
+    start = time.perf_counter()
+    assert sum(piece.length for sequence in pack_pieces(iter([long]), Limits()) for piece in sequence) == 10_000_000
+    assert time.perf_counter() - start < 10
+    short = (Piece(key, 0, bytes(24), 6, 0) for key in range(20_000))
+    sequences = list(pack_pieces(short, Limits()))
+    assert sum(map(len, sequences)) == 20_000 and len(sequences) <= 20_000 * 6 / 2048 * 1.05 + 1
