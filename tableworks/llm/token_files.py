@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.llm.corpus import batches_of, read_documents, rows, stored, tokenizer_path
-from tableworks.llm.token_ids import TextEncoder
+from tableworks.llm.token_ids import TextEncoder, shared_encoder
 from tableworks.session import run_folder
 
 MAGIC = b"TOKENS01"
@@ -59,9 +59,16 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, form: TokenFormat) -> bytes:
-    """A dictionary from a sample of documents whose size doesn't depend on the corpus."""
-    sample = (docs.where(F.length("text") > 0).select(F.xxhash64("doc_id").alias("order"),
-                                                      F.substring("text", 1, 8 * form.sample_ids).alias("text"))
+    """A dictionary from a sample of documents whose size doesn't depend on the corpus.
+
+    Hashes choose about twice the documents needed, so that tasks don't each send a whole sample. Of long
+    texts, the ids come from a place that differs from text to text.
+    """
+    share = min(1.0, 2 * form.sample_documents / max(1, docs.count()))
+    order, longest = F.xxhash64("doc_id"), 8 * form.sample_ids
+    start = F.pmod(order, F.greatest(F.length("text") - longest, F.lit(0)) + 1).cast("int") + 1
+    sample = (docs.where((order <= min(int((2 * share - 1) * 2 ** 63), 2 ** 63 - 1)) & (F.length("text") > 0))
+              .select(order.alias("order"), F.substring("text", start, F.lit(longest)).alias("text"))
               .orderBy("order").limit(form.sample_documents))
     encoder = TextEncoder(tokenizer, form.id_bytes)
     samples = [encoder.encode(row.text)[:form.sample_ids * form.id_bytes] for row in sample.toLocalIterator()]
@@ -92,7 +99,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, form: TokenFormat
         first = next(found, None)
         if first is None:
             return
-        encoder, end = TextEncoder(tokenizer, form.id_bytes), form.end_id.to_bytes(form.id_bytes, "little")
+        encoder, end = shared_encoder(tokenizer, form.id_bytes), form.end_id.to_bytes(form.id_bytes, "little")
         compressor = zstandard.ZstdCompressor(form.level, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part = TaskContext.get().partitionId()
         own, base = _file_system(folder)
