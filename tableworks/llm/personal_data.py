@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,7 @@ def formed_spans(text: str) -> list[Span]:
     if not _DIGITS.search(text):
         return found
     found += [("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text)
               if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and _passes_luhn(d)]
     if "+" in text:
@@ -98,7 +99,10 @@ def formed_spans(text: str) -> list[Span]:
 
 def _contexts(text: str, start: int) -> list[str]:
     """The last two words before a place, and the last one alone."""
-    words = [w.lower() for w in _WORD.findall(text[max(0, start - 80):start])[-2:]]
+    back = 80
+    while len(words := _WORD.findall(text[max(0, start - back):start])) < 3 and back < start:
+        back *= 2  # the first word of a stretch may be cut
+    words = [w.lower() for w in words[-2:]]
     return [" ".join(words[at:]) for at in range(len(words))]
 
 
@@ -115,12 +119,18 @@ def _candidates(text: str, spans: list[Span], rule: ContextRule) -> Iterator[tup
         last = max(last, seed_end)
 
 
+def _instance(found: str) -> str:
+    """What makes two identifiers equal: their letters in lower case, or a hash of these if they are long."""
+    found = found.lower()
+    return found if len(found) <= 256 else xxhash.xxh3_128_hexdigest(found.encode())
+
+
 def mentions(text: str, spans: list[Span], rule: ContextRule) -> list[dict]:
     """Seeds, and other words that look like identifiers, with the contexts before them."""
     found = [(kind, start, end) for kind, start, end in spans]
     if _DIGITS.search(text) or any(sign in text for sign in _AT_SIGNS):
         found += [(None, start, end) for start, end in _candidates(text, spans, rule)]
-    return [{"kind": kind, "start": start, "end": end, "instance": text[start:end].lower()[:256],
+    return [{"kind": kind, "start": start, "end": end, "instance": _instance(text[start:end]),
              "contexts": contexts} for kind, start, end in found if (contexts := _contexts(text, start))]
 
 

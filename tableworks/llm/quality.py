@@ -12,8 +12,9 @@ Short texts have rough histograms, so the distances count only from a minimum le
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from tableworks.llm.corpus import batches_of, read_documents, rows, stored
 
 _SYMBOLS = b"#*$%&|<>"
+#: Letters of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 _SPACES = b" \t\n\r\x0b\f"
 
 
@@ -73,15 +76,15 @@ def char_histogram(data: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _CLASSES
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """Words inside a run of three words that the text holds twice or more."""
-    runs = list(zip(words, words[1:], words[2:], strict=False))
+def repeated_words(words: Sequence, length: int = 3) -> int:
+    """Words inside a run of three words (or ``length``) that the text holds twice or more."""
+    runs = list(zip(*(words[at:] for at in range(length)), strict=False))
     if len(set(runs)) == len(runs):
         return 0
     counts = Counter(runs)
     repeated = np.fromiter((counts[run] > 1 for run in runs), bool, len(runs))
     covered = np.zeros(len(words), bool)
-    for at in range(3):
+    for at in range(length):
         covered[at:at + len(runs)] |= repeated
     return int(covered.sum())
 
@@ -165,6 +168,21 @@ def judge(text: str | None, reference: Reference | None, rule: QualityRule) -> t
             len(lines) - len(set(lines)), repeated, chars, shares, failed, kept)
 
 
+def is_good(text: str, reference: Reference | None, rule: QualityRule) -> bool:
+    """The verdict of :func:`judge`, but fair to scripts that put no spaces between words.
+
+    In a text that is mostly Chinese, Japanese, Thai, Lao, Khmer or Burmese, two characters count as a word.
+    """
+    unspaced = 0 if text.isascii() else sum(map(len, _UNSPACED.findall(text)))
+    if 2 * unspaced <= len(text):
+        return judge(text, reference, rule)[-1]
+    chars = "".join(text.split())
+    if len(chars) < 2 * rule.fewest_words or 100 * repeated_words(chars, 6) > rule.most_repeated_percent * len(chars):
+        return False
+    return (not reference or len(text) < rule.min_chars
+            or jensen_shannon(char_histogram(text.encode()), reference.chars) <= rule.char_distance)
+
+
 def quality_verdicts(docs: DataFrame, rule: QualityRule = QualityRule(), id_col: str = "doc_id",
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, its two distances (null below the minimum length), verdict.
@@ -188,7 +206,7 @@ def drop_low_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> Data
     """The documents that pass, with all their columns. An empty table stays empty."""
     @F.pandas_udf("boolean")
     def passes(texts, references):
-        return texts.combine(references, lambda text, packed: judge(text, _reference(packed or None), rule)[-1])
+        return texts.combine(references, lambda text, packed: is_good(text, _reference(packed or None), rule))
 
     compared = docs.join(language_references(docs, rule), "lang", "left")
     return compared.where(passes(F.coalesce("text", F.lit("")), F.coalesce("_reference", F.lit("")))).select(docs.columns)

@@ -31,7 +31,9 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+#: A percent sign escaped any number of times stands as %25, %2525 and so on. All its levels are resolved at once.
+_PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 #: The shortest secret has 14 characters (``token=`` and 8 more), which base64 writes as 19.
 _SHORTEST_BASE64 = 19
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}+={0,2}")
@@ -77,7 +79,9 @@ def _base64_text(run: str) -> str | None:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
         return None
-    while (inner := _unpacked(data)) is not None:
+    seen = set()
+    while (inner := _unpacked(data)) is not None and inner not in seen:  # some archives contain themselves
+        seen.add(inner)
         data = inner
     try:
         text = data.decode()
@@ -115,7 +119,7 @@ def _without_escapes(text: str) -> tuple[str, list[int], list[int]] | None:
     parts, starts, ends, last = [], [], [], 0
     for m in _ESCAPES.finditer(text):
         if m[0][0] == "%":
-            decoded = bytes.fromhex(m[0].replace("%", "")).decode(errors="replace")
+            decoded = bytes.fromhex("".join(_PERCENT.findall(m[0]))).decode(errors="replace")
         else:
             decoded = chr(int(m[0][2:], 16))
         parts += text[last:m.start()], decoded
