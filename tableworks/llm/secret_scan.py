@@ -6,16 +6,21 @@ Base64 that is wrapped into lines is decoded as one run, besides its single line
 Each run that decodes to text joins the worklist as a layer of its own, until nothing new
 is found. Equal layers are scanned once, but all their places are kept. A secret in an
 inner layer is reported at every place of its characters, or of its whole run, in the
-original text.
+original text. Compressed data is unpacked and scanned piece by piece, so memory doesn't
+grow with what it unpacks to.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +48,17 @@ _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_
 _TO_HEX = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _TO_BASE64 = bytes(48 if b < 128 and (chr(b).isalnum() or chr(b) in "+/_-") else 32 for b in range(256))
 
-#: Bytes that one compressed run may unpack to. It keeps a few hostile bytes from filling a worker's memory.
-MOST_UNPACKED = 64 << 20
+#: Bytes unpacked at a time.
+BLOCK = 1 << 20
+#: The most characters in which a cut between two words is looked for. Without one, pieces overlap by a block.
+LONGEST_PIECE = 16 << 20
+#: Up to the last character that neither a secret nor an encoded run can hold.
+_UP_TO_GAP = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=:"'%\\\x20\r\n-]""")
+_CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 Span = tuple[str, int, int]
+#: From a place in a layer to its place in the layer that holds it.
+Where = Callable[[int, int], tuple[int, int]]
 
 
 def plain_secrets(text: str, data: bytes) -> list[Span]:
@@ -61,36 +73,69 @@ def plain_secrets(text: str, data: bytes) -> list[Span]:
     return found
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """The contents of zlib or gzip data; None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, MOST_UNPACKED)
-    except zlib.error:
-        return None
+def _unpacked(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """The contents of zlib or gzip data, a block at a time."""
+    engine = zlib.decompressobj(wbits=47)
+    for block in blocks:
+        while block and not engine.eof:
+            yield engine.decompress(block, BLOCK)
+            block = engine.unconsumed_tail
+    yield engine.flush()
 
 
-def _base64_text(run: str) -> str | None:
+def _contents(data: bytes) -> Iterator[bytes]:
+    """The data in blocks, unpacked as often as it was compressed."""
+    blocks: Iterator[bytes] = iter(())
+    seen = set()
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        inner = filter(None, _unpacked(chain([data], blocks)))
+        try:
+            start, more = next(inner, b""), next(inner, b"")
+        except zlib.error:
+            break
+        name = hashlib.sha256(start).digest()
+        if name in seen:  # some archives contain themselves
+            break
+        seen.add(name)
+        data, blocks = start, chain([more], inner) if more else iter(())
+    return chain([data], blocks)
+
+
+def _pieces(blocks: Iterator[bytes]) -> Iterator[str]:
+    """The text in the blocks, cut only where no secret and no encoded run is cut in two.
+
+    If a stretch is longer than the longest piece without such a place, its pieces overlap, which
+    still shows each secret in one of them.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    held = ""
+    for block in blocks:
+        if gap := _UP_TO_GAP.match(held):
+            yield gap[0]
+            held = held[gap.end():]
+        elif len(held) >= LONGEST_PIECE:
+            yield held
+            held = held[-BLOCK:]
+        held += decoder.decode(block)
+    yield held
+
+
+def _base64_text(run: str) -> Iterator[str]:
+    """The text that a base64 run holds, compressed or not, in pieces; none if it holds something else."""
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(run) % 4 == 1:
-        return None
+        return
     try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return None
-    seen = set()
-    while (inner := _unpacked(data)) is not None and inner not in seen:  # some archives contain themselves
-        seen.add(inner)
-        data = inner
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
+        for text in _pieces(_contents(base64.b64decode(run + "=" * (-len(run) % 4)))):
+            if not text.isprintable() and _CONTROL.search(text):
+                return
+            if text:
+                yield text
+    except (binascii.Error, zlib.error, UnicodeDecodeError):
+        return
 
 
-def _wrapped_base64(layer: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _wrapped_base64(layer: str) -> Iterator[tuple[Iterator[str], tuple[int, int]]]:
     """Texts that base64 over several lines decodes to, and where they stand.
 
     The lines of a run are equally long, but for the last one and for the first, which may follow other
@@ -107,60 +152,96 @@ def _wrapped_base64(layer: str) -> Iterator[tuple[str, tuple[int, int]]]:
             after = last
             for a, b in ((first, last), (first, last - 1), (first + 1, last), (first + 1, last - 1)):
                 run = "".join(layer[start:end] for start, end in lines[a:b + 1])
-                if a < b and len(run) >= _SHORTEST_BASE64 and (text := _base64_text(run)):
-                    yield text, (lines[a][0], lines[b][1])
+                if a < b and len(run) >= _SHORTEST_BASE64 and (start := next(text := _base64_text(run), "")):
+                    yield chain([start], text), (lines[a][0], lines[b][1])
                     after = b + 1
                     break
             first = after
 
 
-def _without_escapes(text: str) -> tuple[str, list[int], list[int]] | None:
-    """The text with its escapes resolved, and where each character starts and ends in ``text``."""
-    parts, starts, ends, last = [], [], [], 0
+def _resolved(escape: re.Match[str]) -> str:
+    if escape[0][0] == "%":
+        return bytes.fromhex("".join(_PERCENT.findall(escape[0]))).decode(errors="replace")
+    return chr(int(escape[0][2:], 16))
+
+
+def _without_escapes(text: str) -> tuple[str, Where]:
+    """The text with its escapes resolved, and from where in ``text`` its characters come."""
+    parts, starts, runs, last, size = [], [], [], 0, 0
     for m in _ESCAPES.finditer(text):
-        if m[0][0] == "%":
-            decoded = bytes.fromhex("".join(_PERCENT.findall(m[0]))).decode(errors="replace")
-        else:
-            decoded = chr(int(m[0][2:], 16))
+        decoded = _resolved(m)
         parts += text[last:m.start()], decoded
-        starts += [*range(last, m.start()), *[m.start()] * len(decoded)]
-        ends += [*range(last + 1, m.start() + 1), *[m.end()] * len(decoded)]
+        size += m.start() - last
+        starts.append(size)
+        size += len(decoded)
+        runs.append((size, *m.span()))
         last = m.end()
-    if not parts:
-        return None
-    parts.append(text[last:])
-    return "".join(parts), starts + [*range(last, len(text))], ends + [*range(last + 1, len(text) + 1)]
+
+    def origin(at: int) -> tuple[int, int]:
+        run = bisect_right(starts, at) - 1
+        if run < 0:
+            return at, at + 1
+        size, start, end = runs[run]
+        return (start, end) if at < size else (at - size + end, at - size + end + 1)
+
+    return "".join([*parts, text[last:]]), lambda start, end: (origin(start)[0], origin(end - 1)[1])
+
+
+def _at(span: tuple[int, int]) -> Where:
+    return lambda start, end: span
+
+
+_anywhere = _at((0, 1))
+
+
+def _inner_layers(layer: str, data: bytes, exact: bool) -> Iterator[tuple[str, bool, Where]]:
+    """The texts that a layer's encoded runs hold, whether places in them count, and where they stand.
+
+    A secret inside base64 is reported at its whole run, so no places are kept below it.
+    """
+    if "%" in layer or "\\" in layer:
+        if exact:
+            resolved, where = _without_escapes(layer)
+            yield resolved, True, where
+        else:
+            yield _ESCAPES.sub(_resolved, layer), False, _anywhere
+    if b"0" * _SHORTEST_BASE64 in data.translate(_TO_BASE64):
+        for m in _BASE64.finditer(layer):
+            for text in _base64_text(m[0]):
+                yield text, False, _at(m.span()) if exact else _anywhere
+    if b"\n" in data and b"0" * _SHORTEST_BASE64 in data.translate(_TO_BASE64, b"\r\n"):
+        for texts, span in _wrapped_base64(layer):
+            for text in texts:
+                yield text, False, _at(span) if exact else _anywhere
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The openly written secrets of a text, and those that only its inner layers show."""
-    layers, numbers = [text], {text: 0}
-    #: For each layer, the layers that hold it, and how its places map to theirs.
-    outer: list[list[tuple[int, Callable[[int, int], tuple[int, int]]]]] = [[]]
-    found: list[set[Span]] = []
     plain: list[Span] = []
-    for at, layer in enumerate(layers):  # grows while it is read
+    found: list[set[Span]] = []
+    #: For each layer, the layers that hold it, and how its places map to theirs.
+    outer: list[list[tuple[int, Where]]] = []
+    numbers: dict[tuple[bytes, bool], int] = {}
+    #: Layers still to be scanned, innermost last, each with the number of the layer that holds them.
+    waiting: list[tuple[int, Iterator[tuple[str, bool, Where]]]] = [(-1, iter([(text, True, _anywhere)]))]
+    while waiting:
+        holder, layers = waiting[-1]
+        if (new := next(layers, None)) is None:
+            waiting.pop()
+            continue
+        layer, exact, where = new
         data = layer.encode(errors="replace")
-        spans = plain_secrets(layer, data)
-        if at == 0:
-            plain = spans
-        found.append(set(spans))
-        inner = []
-        if ("%" in layer or "\\" in layer) and (decoded := _without_escapes(layer)):
-            resolved, starts, ends = decoded
-            inner.append((resolved, lambda s, e, a=starts, b=ends: (a[s], b[e - 1])))
-        if b"0" * _SHORTEST_BASE64 in data.translate(_TO_BASE64):
-            for m in _BASE64.finditer(layer):
-                if decoded := _base64_text(m[0]):
-                    inner.append((decoded, lambda s, e, at=m.span(): at))
-        if b"\n" in data and b"0" * _SHORTEST_BASE64 in data.translate(_TO_BASE64, b"\r\n"):
-            inner += [(decoded, lambda s, e, at=span: at) for decoded, span in _wrapped_base64(layer)]
-        for new, where in inner:
-            if new not in numbers:
-                numbers[new] = len(layers)
-                layers.append(new)
-                outer.append([])
-            outer[numbers[new]].append((at, where))
+        name = (hashlib.sha256(data).digest(), exact)
+        if name not in numbers:
+            numbers[name] = len(found)
+            spans = plain_secrets(layer, data)
+            if holder < 0:
+                plain = spans
+            found.append(set(spans) if exact else {(kind, 0, 1) for kind, *_ in spans})
+            outer.append([])
+            waiting.append((numbers[name], _inner_layers(layer, data, exact)))
+        if holder >= 0:
+            outer[numbers[name]].append((holder, where))
     work = [(at, span) for at, spans in enumerate(found) for span in spans]
     while work:
         at, (kind, start, end) = work.pop()
