@@ -18,14 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableworks.llm.corpus import stored
+
 
 @dataclass(frozen=True)
 class FingerprintRule:
     """The band of document frequencies, as shares of all documents, and how its terms are divided.
 
-    A document has some hundred distinct terms, so at most that many divided by
-    ``rarest`` terms can be in so many documents. The lexicon is bounded by this, not by the size of
-    the corpus, and fits into every task.
+    At most a document's mean number of distinct terms divided by ``rarest`` can be in so many documents.
+    So the lexicon grows with the length of texts, not with their number.
     """
 
     rarest: float = 0.001
@@ -33,6 +34,8 @@ class FingerprintRule:
     #: Each term lies in one of ``2 ** subset_bits`` subsets, so each holds about one term of a usual text.
     subset_bits: int = 8
     bucket_count: int = 1 << 15
+    #: Terms of a lexicon that is sent to every task, about 20 bytes each. A larger one is joined.
+    most_sent: int = 500_000
 
     @property
     def subsets(self) -> int:
@@ -59,30 +62,36 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def lexicon(docs: DataFrame, rule: FingerprintRule, text_col: str = "text") -> Column:
-    """The terms in the frequency band, as one constant: an array of buckets by hash.
+@dataclass(frozen=True)
+class Lexicon:
+    """The terms in the frequency band, as a table, and as a constant if they are few enough.
 
-    Looking a term up in its small bucket needs neither a join nor a shuffle of the texts' terms.
+    The constant is an array of buckets by hash. Looking a term up in its small bucket needs neither a join
+    nor a shuffle of the texts' terms.
     """
+
+    terms: DataFrame
+    buckets: Column | None
+
+
+def lexicon(docs: DataFrame, rule: FingerprintRule, text_col: str = "text") -> Lexicon:
+    """Count in how many documents each term is, and keep those in the frequency band."""
     found = docs.select(F.explode(terms(F.col(text_col))).alias("term"))
     total = docs.count()
-    band = (found.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-            .where((F.col("n") >= max(2.0, rule.rarest * total)) & (F.col("n") <= max(2.0, rule.commonest * total))))
+    band = stored(
+        found.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        .where((F.col("n") >= max(2.0, rule.rarest * total)) & (F.col("n") <= max(2.0, rule.commonest * total)))
+        .select("term"), "telling-terms")
+    if band.count() > rule.most_sent:
+        return Lexicon(band, None)
     buckets: list[list[int]] = [[] for _ in range(rule.bucket_count)]
-    for row in band.select("term").toLocalIterator():
+    for row in band.toLocalIterator():
         buckets[row.term % rule.bucket_count].append(row.term)
-    return F.from_json(F.lit(json.dumps(buckets)), "array<array<long>>")
+    return Lexicon(band, F.from_json(F.lit(json.dumps(buckets)), "array<array<long>>"))
 
 
-def fingerprint(text: Column, known: Column, rule: FingerprintRule) -> Column:
-    """The fingerprint of a text, as a string of two hexadecimal digits per subset.
-
-    A subset without a term of the text shows as dots. A text with no term of the lexicon has a hash
-    of all its terms instead. Equal texts have equal fingerprints; a null text counts as empty.
-    """
-    def is_known(term: Column) -> Column:
-        return F.array_contains(F.get(known, F.pmod(term, F.lit(rule.bucket_count)).cast("int")), term)
-
+def _fingerprint(every: Column, telling: Column, rule: FingerprintRule) -> Column:
+    """The fingerprint of a text by all its terms and the telling ones among them, both sorted."""
     def digits(own: Column) -> Column:
         return F.right(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), F.lit(_DIGITS))
 
@@ -99,11 +108,31 @@ def fingerprint(text: Column, known: Column, rule: FingerprintRule) -> Column:
         first = F.filter(F.sequence(F.lit(0), F.size(telling) - 1), lambda at: number(at) != number(at - 1))
         return F.rpad(_once(first, joined), rule.subsets * _DIGITS, ".")
 
-    def either(every: Column) -> Column:
-        return _once(F.filter(every, is_known), lambda telling: F.when(
-            F.size(telling) == 0, F.concat(F.lit("all:"), F.hex(F.xxhash64(every)))).otherwise(hashes(telling)))
+    return _once(telling, lambda telling: F.when(
+        F.size(telling) == 0, F.concat(F.lit("all:"), F.hex(F.xxhash64(every)))).otherwise(hashes(telling)))
+
+
+def with_fingerprint(df: DataFrame, name: str, text_col: str, known: Lexicon,
+                     rule: FingerprintRule = FingerprintRule()) -> DataFrame:
+    """Add the fingerprint of a text column, a string of two hexadecimal digits per subset.
+
+    A subset without a term of the text shows as dots. A text with no term of the lexicon has a hash
+    of all its terms instead. Equal texts have equal fingerprints; a null text counts as empty.
+    """
+    every = F.sort_array(terms(F.coalesce(text_col, F.lit(""))))
+    if known.buckets is not None:
+        def is_known(term: Column) -> Column:
+            return F.array_contains(F.get(known.buckets, F.pmod(term, F.lit(rule.bucket_count)).cast("int")), term)
+
+        return df.withColumn(name, _once(every, lambda every: _fingerprint(every, F.filter(every, is_known), rule)))
 
-    return _once(F.sort_array(terms(F.coalesce(text, F.lit("")))), either)
+    # Equal texts are looked up once. Spark splits the joins where one text or term is in very many rows.
+    keyed = df.withColumn("_text_key", F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    telling = (keyed.select("_text_key", F.explode(every).alias("term")).distinct().join(known.terms, "term")
+               .groupBy("_text_key").agg(F.sort_array(F.collect_list("term")).alias("_telling")))
+    found = F.coalesce("_telling", F.array().cast("array<long>"))
+    return (keyed.join(telling, "_text_key", "left")
+            .withColumn(name, _once(every, lambda every: _fingerprint(every, found, rule))).drop("_text_key", "_telling"))
 
 
 def likeness(a: Column, b: Column, rule: FingerprintRule) -> Column:
@@ -125,4 +154,5 @@ def fingerprint_documents(docs: DataFrame, rule: FingerprintRule = FingerprintRu
     Null ids and repeated rows stay as they are; other columns are left out.
     """
     known = lexicon(docs, rule, text_col)
-    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), known, rule).alias("fingerprint"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return with_fingerprint(texts, "fingerprint", "text", known, rule).select("doc_id", "fingerprint")

@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, float] | None = None, pow
         .withColumn("_count", F.size(F.filter("_steps", lambda step: step <= F.col("_drawn"))))
         .where("_count > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_count")))
-        .withColumn("_order", F.xxhash64(F.lit(~seed), "doc_id", "_copy"))
+        .withColumn("_order", F.xxhash64(F.lit(~seed), "doc_id", "_copy", F.when(F.col("doc_id").isNull(), F.col("text"))))
         .select(*docs.columns, "_copy", "_order")
     )
     mixed = repeated.repartition("_order").sortWithinPartitions("_order").drop("_order")

@@ -13,7 +13,7 @@ shuffle: each task holds a bounded window of pieces and numbers its own sequence
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,16 +26,16 @@ from tableworks.llm.corpus import batches_of, read_documents, rows, tokenizer_pa
 from tableworks.llm.token_ids import shared_encoder
 
 _ID_BYTES = 4
-#: Sequences that one task can number.
-_TASK_SEQUENCES = 1 << 40
+#: Sequences, and examples, that one task can number.
+_TASK_NUMBERS = 1 << 40
 
 _PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
     ("doc_tokens", pa.int64()), ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()),
-    ("offset", pa.int64()),
+    ("offset", pa.int64()), ("example_id", pa.int64()),
 ])
 _PIECES_DDL = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
-               "loss_tokens long, sequence_id long, offset long")
+               "loss_tokens long, sequence_id long, offset long, example_id long")
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class Limits:
 class Piece:
     """Part of an example: its ids from ``start``; those from ``loss_from`` bear loss."""
 
-    key: int | None
+    key: Hashable
     start: int
     ids: bytes | memoryview
     total: int
@@ -158,13 +158,17 @@ def pack_pieces(examples: Iterator[Piece], limits: Limits) -> Iterator[list[Piec
         yield window.fill()
 
 
-def _placed(examples: Iterator[Piece], limits: Limits) -> Iterator[tuple]:
-    first = TaskContext.get().partitionId() * _TASK_SEQUENCES
-    for number, sequence in enumerate(pack_pieces(examples, limits)):
+def _placed(examples: Iterator[tuple[int | None, bytes, int]], limits: Limits) -> Iterator[tuple]:
+    """Rows of the result for examples given by doc_id, ids and the place from which these bear loss."""
+    first = TaskContext.get().partitionId() * _TASK_NUMBERS
+    pieces = (Piece((doc_id, first + at), 0, ids, len(ids) // _ID_BYTES, loss_from)
+              for at, (doc_id, ids, loss_from) in enumerate(examples))
+    for number, sequence in enumerate(pack_pieces(pieces, limits)):
         offset = 0
         for piece in sequence:
-            yield (piece.key, piece.start, piece.length, bytes(piece.ids), piece.total, piece.loss,
-                   first + number, offset)
+            doc_id, example_id = piece.key
+            yield (doc_id, piece.start, piece.length, bytes(piece.ids), piece.total, piece.loss,
+                   first + number, offset, example_id)
             offset += piece.length
 
 
@@ -174,14 +178,12 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), id_col: str =
 
     ``ids_col`` holds little-endian unsigned 32-bit ids, ``loss_from_col`` the position
     of the first id that bears loss (null: none does). Examples without ids give no
-    row; a null key stays null; repeated rows are packed each for itself; other
-    columns are left out. The rows must come in a repeatable order, as they do from
+    row; a null key stays null; repeated rows are packed each for itself, and ``example_id``
+    tells their pieces apart; other columns are left out. The rows must come in a repeatable order, as they do from
     stored files, so that a repeated task numbers its sequences as before.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (Piece(key, 0, ids or b"", len(ids or b"") // _ID_BYTES,
-                       len(ids or b"") if start is None else start)
-                 for key, ids, start in rows(batches))
+        found = ((key, ids or b"", len(ids or b"") if start is None else start) for key, ids, start in rows(batches))
         return batches_of(_placed(found, limits), _PIECES)
 
     return examples.select(F.col(id_col).cast("long"), F.col(ids_col), F.col(loss_from_col).cast("long")
@@ -196,9 +198,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: Lim
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = shared_encoder(tokenizer), end_id.to_bytes(_ID_BYTES, "little")
-        found = ((key, encoder.encode(text) + end) for key, text in rows(batches))
-        pieces = (Piece(key, 0, ids, len(ids) // _ID_BYTES, 0) for key, ids in found)
-        return batches_of(_placed(pieces, limits), _PIECES)
+        found = ((key, encoder.encode(text) + end, 0) for key, text in rows(batches))
+        return batches_of(_placed(found, limits), _PIECES)
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(task, _PIECES_DDL)
 
