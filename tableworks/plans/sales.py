@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import leading_ymd_date
@@ -62,7 +62,8 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
     NULL), ``bad_date``, ``duplicate`` (an earlier line with the same sale id
     passed both tests, or the id is already in ``loaded_ids``). The first
     passing line of every repeated sale id is pre-aggregated (combined map-side) and
-    joined back, so a hot sale id never sends all its rows to one task unsplit.
+    joined back, so a hot sale id never sends all its rows to one task unsplit. Only
+    repeated ids are held in memory; the sales stream past them unsorted.
     """
     parsed = sales.withColumn("clean_date", leading_ymd_date("sale_date")).withColumn(
         "_tw_reason",
@@ -72,7 +73,7 @@ def label_sales(sales: DataFrame, loaded_ids: DataFrame | None = None) -> DataFr
     )
     firsts = (parsed.where(F.col("_tw_reason").isNull() & F.col("sale_id").isNotNull())
               .groupBy("sale_id").agg(F.min("line_no").alias("_tw_first"), F.count(F.lit(1)).alias("_tw_n"))
-              .where("_tw_n > 1").drop("_tw_n"))
+              .where("_tw_n > 1").drop("_tw_n").hint("shuffle_hash"))
     labeled = parsed.join(firsts, "sale_id", "left")
     dup = F.col("line_no") != F.col("_tw_first")
     if loaded_ids is not None:
@@ -147,13 +148,21 @@ def customer_retention(facts: DataFrame) -> DataFrame:
 
 
 def sale_orphans(facts: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """Loaded sales whose product or customer id is missing from its dimension."""
-    def orphans(col: str, dim: DataFrame, dim_key: str) -> DataFrame:
-        keys = dim.select(F.col(dim_key).alias(col))
-        return (facts.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-                .select("sale_id", F.lit(col).alias("column_name"), F.col(col).alias("missing_key")))
-    return orphans("product_id", products_dim, "product_id").unionByName(
-        orphans("customer_id", customers_dim, "customer_id"))
+    """Loaded sales whose product or customer id is missing from its dimension.
+
+    Sales are read once for both ids and stream past the dimensions' keys, which alone are held in memory.
+    """
+    def known(dim: DataFrame, key: str) -> DataFrame:
+        return dim.select(key).distinct().withColumn(f"_tw_known_{key}", F.lit(True)).hint("shuffle_hash")
+
+    def missing(key: str) -> Column:
+        return F.when(F.col(key).isNotNull() & F.col(f"_tw_known_{key}").isNull(),
+                      F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_key")))
+
+    return (facts.select("sale_id", "product_id", "customer_id")
+            .join(known(products_dim, "product_id"), "product_id", "left")
+            .join(known(customers_dim, "customer_id"), "customer_id", "left")
+            .select("sale_id", F.inline(F.array_compact(F.array(missing("product_id"), missing("customer_id"))))))
 
 
 def extract_counts(products: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:

@@ -19,6 +19,18 @@ def test_category_report_prunes_and_aggregates_before_join(spark, small):
     assert join_at > 0 and "HashAggregate" in plan[join_at:], "sales are aggregated below the join"
 
 
+def test_large_sales_stream_past_the_keys_unsorted(spark, small):
+    products, customers, rows = (read_table(spark, small, name) for name in ("product_csv", "customer_csv", "sale_csv"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every side was large
+    try:
+        plan = _plan(sales.sale_orphans(
+            sales.sales_facts(rows), sales.product_dimension(products), sales.customer_dimension(customers)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("ShuffledHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
 def test_first_row_per_key_limits_before_the_shuffle(spark, small):
     plan = _plan(sales.product_dimension(read_table(spark, small, "product_csv")))
     exchange = plan.rfind("Exchange")
