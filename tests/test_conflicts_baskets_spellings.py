@@ -19,6 +19,25 @@ def test_matches_reference_sql(spark, data_root, job, sql, scale):
     assert assert_same_rows(job(spark, f"{data_root}/{scale}"), f"{data_root}/{scale}", sql) > 0
 
 
+def test_pairs_are_counted_in_small_tasks(spark, monkeypatch):
+    """Counts don't depend on how customers and pairs are split, and no task counts most pairs."""
+    rows = [(customer, product) for customer in range(40) for product in range(60) if (customer * product) % 7 < 4 or not customer]
+    facts = spark.createDataFrame(rows, "customer_id bigint, product_id bigint")
+    whole = sorted(map(tuple, baskets.bought_together(facts).collect()))
+    monkeypatch.setattr(baskets, "_PAIRS", 2000)
+    monkeypatch.setattr(baskets, "_PRODUCTS", 7)
+    best = baskets.bought_together(facts)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, best.collect())) == whole
+    common = {product: sum((customer, product) in rows and (customer, 0) in rows for customer in range(40)) for product in range(1, 60)}
+    expected = sorted(common, key=lambda product: (-common[product], product))[:5]
+    assert [row[2] for row in whole if row[0] == 0] == expected
+    pairs = baskets.product_pairs(facts)
+    assert pairs.count() == sum(
+        n * (n - 1) // 2 for n in (sum(c == customer for c, _ in rows) for customer in range(40)))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_conflicts_compare_values_as_they_are_stored(spark):
     products = spark.createDataFrame([(1, "Kettle", None, 2.0, 1), (1, "Kettle", None, 2.0000000001, 2), (1, "kettle", "Home", 2.0, 3)],
                                      SCHEMAS["product_csv"])
