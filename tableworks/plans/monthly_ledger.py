@@ -45,7 +45,8 @@ def _versions(spark: SparkSession, books: str) -> DataFrame:
 def post_month(opened: DataFrame, log: DataFrame, books: str, month: dt.date) -> None:
     """Post one month of ``log``, as :func:`by_month` gives it, onto the books; months come in order.
 
-    A month that is posted already is left alone, and one that broke off doesn't count.
+    A month that is posted already is left alone, and one that broke off doesn't count. The accounts with late
+    operations are stored first: their size is known then, and if they are few, the history is neither shuffled nor sorted.
     """
     spark = log.sparkSession
     months = [row.month for row in _posted(spark, books).collect()]  # one row per month
@@ -58,6 +59,8 @@ def post_month(opened: DataFrame, log: DataFrame, books: str, month: dt.date) ->
         held = written.where((F.col("record") == "close") & (F.col("month") == max(months))).select(_STATE)
         late = (new.groupBy("account_number").agg(F.min("seq").alias("first_seq"))
                 .join(held.select("account_number", "max_seq"), "account_number").where("first_seq < max_seq").drop("max_seq"))
+        late.write.parquet(stored := f"{run_folder(spark, 'late_accounts')}/late")
+        late = spark.read.schema(late.schema).parquet(stored)
         state = F.max_by(F.struct("balance", "interest_rate"), F.struct("seq", "month")).alias("state")
         before = (written.where("record = 'op'").join(late, "account_number").where("seq < first_seq")
                   .groupBy("account_number").agg(state))

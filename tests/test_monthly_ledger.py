@@ -56,3 +56,26 @@ def test_months_equal_a_replay_so_far(spark, data_root, scratch, scale):
     assert sorted(map(repr, states.collect())) == sorted(map(repr, ledger.statements(folded).collect()))
     monthly_ledger.post_all_months(opened, operations, scratch)
     assert listed(monthly_ledger.current_journal(spark, scratch)) == journal
+
+
+def test_few_late_accounts_leave_the_history_in_place(spark, scratch, monkeypatch):
+    accounts = spark.range(500).selectExpr("cast(id AS string) account_number", "'Made-up owner' owner_name", "'regular' kind",
+                                           "100D balance", "CAST(NULL AS double) interest_rate")
+    january = spark.range(5000).selectExpr("cast(id % 500 AS string) account_number", "id + 10 seq", "'deposit' op", "1D value",
+                                           "timestamp_ntz'2024-01-05 00:00:00' entered_at")
+    february = january.where("seq = 10").selectExpr("account_number", "5L seq", "op", "value", "timestamp_ntz'2024-02-05 00:00:00' entered_at")
+    plans, fold = [], ledger.fold
+
+    def seen(opened, operations, order):
+        plans.append(operations._jdf.queryExecution().executedPlan().toString())
+        return fold(opened, operations, order)
+
+    monkeypatch.setattr(ledger, "fold", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # below the size of the history
+    try:
+        monthly_ledger.post_all_months(accounts, january.unionByName(february), scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+    assert monthly_ledger.restated_entries(spark, scratch).count() == 10
